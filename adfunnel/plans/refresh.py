@@ -38,28 +38,29 @@ class RefreshResult:
     saved_seq: int | None = None
 
 
-def rows_of_hours(raw: DataFrame, hours: DataFrame) -> DataFrame:
-    """Raw rows whose UTC (date, hour) of ts is among `hours` (a small frame of dates, hours).
+def rows_of_hours(raw: DataFrame, hours) -> DataFrame:
+    """Raw rows whose UTC (date, hour) of ts is among `hours`, a list of (date, hour) pairs.
 
     A ts range over the touched hours reaches the Parquet scan; the exact hour match is
     a broadcast semi join, the hours being bounded by the calendar (24 a day).
     """
-    bounds = hours.agg(F.min(F.struct("dates", "hours")).alias("lo"), F.max(F.struct("dates", "hours")).alias("hi")).first()
-    lo = timestamp_literal(f"{bounds.lo.dates.isoformat()} {bounds.lo.hours:02d}:00:00")
-    hi = timestamp_literal(f"{bounds.hi.dates.isoformat()} {bounds.hi.hours:02d}:00:00") + F.expr("INTERVAL 1 HOUR")
+    hours = sorted({(d, int(h)) for d, h in hours})
+    lo = timestamp_literal(f"{hours[0][0].isoformat()} {hours[0][1]:02d}:00:00")
+    hi = timestamp_literal(f"{hours[-1][0].isoformat()} {hours[-1][1]:02d}:00:00") + F.expr("INTERVAL 1 HOUR")
     ranged = raw.where((F.col("ts") >= lo) & (F.col("ts") < hi))
     bucketed = ranged.withColumns({"_dates": utc_date(F.col("ts")), "_hours": event_hour(F.col("ts"))})
-    keys = F.broadcast(hours.select(F.col("dates").alias("_dates"), F.col("hours").alias("_hours")))
+    keys = F.broadcast(raw.sparkSession.createDataFrame(hours, "_dates date, _hours int"))
     return bucketed.join(keys, ["_dates", "_hours"], "left_semi").drop("_dates", "_hours")
 
 
 def stale_report_rows(report: DataFrame, raw: DataFrame, jobs: DataFrame, saved_seq=None, loaded_at=None,
                       sources: str = S.DEFAULT_SOURCE) -> DataFrame:
     """Report rows of touched hours whose key the recomputation no longer produces (repeats each appear)."""
-    touched = touched_hours(raw, saved_seq).select("dates", "hours")
-    if touched.isEmpty():
+    hours = [tuple(r) for r in touched_hours(raw, saved_seq).select("dates", "hours").collect()]
+    if not hours:
         return report.limit(0)
-    fresh = hourly_report(rows_of_hours(raw, touched), jobs, loaded_at or "1970-01-01 00:00:00", sources)
+    touched = raw.sparkSession.createDataFrame(hours, "dates date, hours int")
+    fresh = hourly_report(rows_of_hours(raw, hours), jobs, loaded_at or "1970-01-01 00:00:00", sources)
     in_touched = report.join(F.broadcast(touched), ["dates", "hours"], "left_semi")
     stale = in_touched.join(fresh, null_safe_equal(in_touched, fresh, S.REPORT_KEY), "left_anti")
     return stale.select(*S.STORED_REPORT_COLUMNS)
@@ -73,14 +74,17 @@ def refresh_report(spark: SparkSession, raw: DataFrame, jobs: DataFrame, report:
     `saved_seq` overrides the mark kept in `state`; with neither, every row is new.
     """
     mark = saved_seq if saved_seq is not None else (state.read() if state is not None else None)
-    high = raw.agg(F.max(S.SEQ)).first()[0]
     newer = raw if mark is None else raw.where(F.col(S.SEQ) > F.lit(int(mark)))
-    hours = newer.select(utc_date(F.col("ts")).alias("dates"), event_hour(F.col("ts")).alias("hours")).distinct()
-    touched_rows = hours.collect()
+    # One pass finds the touched hours and the largest sequence number read.
+    per_hour = newer.groupBy(utc_date(F.col("ts")).alias("dates"), event_hour(F.col("ts")).alias("hours")).agg(
+        F.max(S.SEQ).alias("high"))
+    touched_rows = per_hour.collect()
     if not touched_rows:
         return RefreshResult(0, "No new raw rows.", mark)
-    touched = spark.createDataFrame(touched_rows, "dates date, hours int")
-    fresh = hourly_report(rows_of_hours(raw, touched), jobs, loaded_at, sources)
+    high = max(r.high for r in touched_rows)
+    hours = [(r.dates, r.hours) for r in touched_rows]
+    touched = spark.createDataFrame(hours, "dates date, hours int")
+    fresh = hourly_report(rows_of_hours(raw, hours), jobs, loaded_at, sources)
     result = report.replace_hours(touched, fresh)
     if state is not None and high is not None:
         state.save(int(high))

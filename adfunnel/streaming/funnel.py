@@ -80,9 +80,7 @@ class FunnelBatch:
             self.raw.merge(valid)
         finally:
             valid.unpersist()
-        spark = self.funnel.spark
-        hours = spark.createDataFrame(touched, "dates date, hours int")
-        fresh = hourly_funnel(funnel_rows(rows_of_hours(self.raw.read(), hours)))
+        fresh = hourly_funnel(funnel_rows(rows_of_hours(self.raw.read(), touched)))
         self.funnel.replace_hours(touched, fresh)
 
 
