@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
-from adfunnel.operators import audits, cursor, enrich, funnel, keyed, parsing, sketches
+from adfunnel.operators import audits, cursor, enrich, funnel, keyed, loss, parsing, sketches
 from adfunnel.plans import refresh as R
 from adfunnel.plans import report as P
 from adfunnel.session import configure, scratch_path
@@ -187,6 +187,11 @@ def report_drift(spark, folder, loaded_at=DEFAULT_LOADED_AT):
     return audits.report_drift(t.funnel_report(), P.hourly_report(t.tracking_events(), t.job_table(), loaded_at))
 
 
+def replace_mode_loss(spark, folder):
+    t = _tables(spark, folder)
+    return loss.replace_mode_loss(t.tracking_events(), t.funnel_report())
+
+
 def approx_daily_users(spark, folder):
     return sketches.approx_daily_users(_tables(spark, folder).tracking_events())
 
