@@ -18,7 +18,8 @@ from adfunnel.plans import report as P
 from adfunnel.session import configure, scratch_path
 from adfunnel.sources.messages import as_records, encode_events
 from adfunnel.sources.raw_store import RawTable
-from adfunnel.sources.report_store import ReportTable
+from adfunnel.plans.pipeline import run_pipeline
+from adfunnel.sources.report_store import ReportTable, SeqState
 from adfunnel.sources.tables import TableFolder
 from adfunnel.streaming import funnel as SF
 from adfunnel.streaming import ingest as SI
@@ -342,10 +343,11 @@ def stream_ingest(spark, folder):
 def ingest_and_refresh(spark, folder, loaded_at=DEFAULT_LOADED_AT):
     t = _tables(spark, folder)
     raw = seeded_raw(spark, t.tracking_events())
-    before = raw.max_seq()
-    SI.stream_ingest(_message_stream(spark, folder), raw, scratch_path(spark, "ingest-checkpoint"))
     report = seeded_report(spark, t.funnel_report())
-    R.refresh_report(spark, raw.read(), t.job_table(), report, loaded_at, saved_seq=before)
+    state = SeqState(spark, scratch_path(spark, "refresh-state"))
+    state.save(raw.max_seq())
+    run_pipeline(spark, _message_stream(spark, folder), raw, t.job_table(), report,
+                 scratch_path(spark, "ingest-checkpoint"), loaded_at, state=state)
     return report.read()
 
 

@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Defaults a caller may override when building a session: no web UI for batch jobs.
+BUILD_DEFAULTS = {"spark.ui.enabled": "false"}
 
 
 def build_session(master: str | None = None, app_name: str = "adfunnel", **extra: str) -> SparkSession:
@@ -23,7 +25,7 @@ def build_session(master: str | None = None, app_name: str = "adfunnel", **extra
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, **extra}.items():
+    for key, value in {**BUILD_DEFAULTS, **SESSION_SETTINGS, **extra}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

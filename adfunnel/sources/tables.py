@@ -24,13 +24,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_tracking(spark: SparkSession, path: str) -> DataFrame:
+def read_tracking(spark: SparkSession, path: str | None = None, fmt: str = "parquet", **options: str) -> DataFrame:
     """Batch scan of the raw event table, every stored row, with its 30 columns.
 
-    Filters on event_date and ts that the caller adds reach the Parquet scan (partition
-    pruning on event_date for partitioned tables, row-group skipping on ts).
+    Parquet by default; any other source by format name with its options (for example
+    a Cassandra connector with `keyspace` and `table`).  Filters on event_date and ts
+    that the caller adds reach the scan (partition pruning on event_date for
+    partitioned tables, row-group skipping on ts).
     """
-    return conform(spark.read.parquet(path), S.RAW_SCHEMA)
+    reader = spark.read.format(fmt).options(**options)
+    return conform(reader.load(path) if path else reader.load(), S.RAW_SCHEMA)
 
 
 def read_jobs(spark: SparkSession, path: str) -> DataFrame:
@@ -69,3 +72,21 @@ class TableFolder:
 
     def funnel_report(self) -> DataFrame:
         return read_report(self.spark, self.path("funnel_report"))
+
+
+def ensure_tables(spark: SparkSession, raw_path: str, report_path: str, jobs_path: str | None = None,
+                  prefix: str = "") -> None:
+    """Declare the raw, report and (optionally) dimension tables in the session catalog over their folders.
+
+    The raw table is partitioned by event_date and the report by dates; a new table
+    reads as empty with its schema.
+    """
+    def declare(name, schema, path, partition):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        part = f" PARTITIONED BY ({partition})" if partition else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({columns}) USING parquet{part} LOCATION '{path}'")
+
+    declare("tracking_events", S.RAW_SCHEMA, raw_path, "event_date")
+    declare("funnel_report", S.REPORT_SCHEMA, report_path, "dates")
+    if jobs_path:
+        declare("job_table", S.JOB_SCHEMA, jobs_path, None)
