@@ -25,3 +25,26 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     if fs.isFile(p):
         return True
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
+class Mark:
+    """A one-number table kept inside a table folder (an underscore name, so table readers skip it).
+
+    It records the largest sequence number or id the table's writer has handed out, so
+    the next write need not scan the table to find it.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str, name: str):
+        self.spark = spark
+        self.path = f"{table_path.rstrip('/')}/_{name}"
+
+    def read(self):
+        if not has_data_files(self.spark, self.path):
+            return None
+        value = self.spark.read.parquet(self.path).first()
+        return None if value is None or value[0] is None else int(value[0])
+
+    def save(self, value) -> None:
+        if value is None:
+            return
+        self.spark.createDataFrame([(int(value),)], "mark bigint").coalesce(1).write.mode("overwrite").parquet(self.path)

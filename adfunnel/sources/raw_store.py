@@ -9,13 +9,13 @@ order, so the last arrival wins and a refresh can find what arrived after a mark
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
 from adfunnel.operators.keyed import latest_per_key
 from adfunnel.session import scratch_path
-from adfunnel.sources.files import has_data_files
+from adfunnel.sources.files import Mark, has_data_files
 from adfunnel.sources.tables import conform, read_tracking
 
 
@@ -48,19 +48,42 @@ class RawTable:
         return read_tracking(self.spark, self.path) if self.exists() else _empty_raw(self.spark)
 
     def max_seq(self) -> int:
-        """Largest stored _ingest_seq, 0 for an empty table."""
-        value = self.read().agg(F.max(S.SEQ)).first()[0]
+        """Largest _ingest_seq handed out, 0 for an empty table.
+
+        Read from the table's mark when its writer left one; a table written by others
+        is scanned once (the column alone) and the mark is then kept.
+        """
+        mark = Mark(self.spark, self.path, "seq_mark")
+        value = mark.read()
+        if value is None and self.exists():
+            value = self.read().agg(F.max(S.SEQ)).first()[0]
+            mark.save(value)
         return int(value) if value is not None else 0
 
+    def _observed(self, rows: DataFrame, name: str):
+        observation = Observation(name)
+        return rows.observe(observation, F.max(S.SEQ).alias("high")), observation
+
+    def _advance(self, observation: Observation) -> None:
+        high = observation.get.get("high")
+        if high is not None:
+            mark = Mark(self.spark, self.path, "seq_mark")
+            current = mark.read()
+            mark.save(high if current is None else max(current, int(high)))
+
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are (an append-only raw table keeps every version)."""
-        rows = conform(rows, S.RAW_SCHEMA)
+        self.max_seq()
+        rows, observation = self._observed(conform(rows, S.RAW_SCHEMA), "append")
         rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(self.path)
+        self._advance(observation)
 
     def compact(self, source: DataFrame) -> None:
         """Rewrite every event_date partition of `source` to its keyed state (the latest row per key)."""
-        state = latest_per_key(conform(source, S.RAW_SCHEMA))
+        self.max_seq()
+        state, observation = self._observed(latest_per_key(conform(source, S.RAW_SCHEMA)), "compact")
         write_partitioned(state, self.path, "event_date", "dynamic")
+        self._advance(observation)
 
     def merge(self, batch: DataFrame, arrival: list[str] | None = None) -> int:
         """Merge parsed, valid messages into the table; the last arrival per raw key wins.
@@ -76,11 +99,14 @@ class RawTable:
         ordered = batch.select(*arrival, *S.TRACKING_COLUMNS).orderBy(*arrival)
         stamped = ordered.withColumn(S.SEQ, F.monotonically_increasing_id() + F.lit(base + 1))
         # Stage the stamped batch so that a retried task sees the same numbers.
-        stamped.select(*S.RAW_COLUMNS).write.mode("errorifexists").parquet(staged_path)
+        stamped, observation = self._observed(stamped.select(*S.RAW_COLUMNS), "batch")
+        stamped.write.mode("errorifexists").parquet(staged_path)
         staged = read_tracking(self.spark, staged_path)
         dates = [r[0] for r in staged.select("event_date").distinct().collect()]
         if not dates:
             return 0
+        # The numbers are taken once staged: a failed merge leaves a gap, never a reuse.
+        self._advance(observation)
         existing = self.read().where(F.col("event_date").isin(dates)) if self.exists() else _empty_raw(self.spark)
         merged = latest_per_key(existing.unionByName(staged))
         write_partitioned(merged, self.path, "event_date", "dynamic")
