@@ -28,10 +28,11 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 class Mark:
-    """A one-number table kept inside a table folder (an underscore name, so table readers skip it).
+    """A one-number file kept inside a table folder (an underscore name, so table readers skip it).
 
     It records the largest sequence number or id the table's writer has handed out, so
-    the next write need not scan the table to find it.
+    the next write need not scan the table to find it.  Read and written through the
+    session's Hadoop FileSystem; the file is replaced whole.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, name: str):
@@ -39,12 +40,23 @@ class Mark:
         self.path = f"{table_path.rstrip('/')}/_{name}"
 
     def read(self):
-        if not has_data_files(self.spark, self.path):
+        fs, p = _fs_path(self.spark, self.path)
+        if not fs.exists(p):
             return None
-        value = self.spark.read.parquet(self.path).first()
-        return None if value is None or value[0] is None else int(value[0])
+        jvm = self.spark.sparkContext._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        return int(line) if line else None
 
     def save(self, value) -> None:
         if value is None:
             return
-        self.spark.createDataFrame([(int(value),)], "mark bigint").coalesce(1).write.mode("overwrite").parquet(self.path)
+        fs, p = _fs_path(self.spark, self.path)
+        out = fs.create(p, True)
+        try:
+            out.writeBytes(f"{int(value)}\n")
+        finally:
+            out.close()
