@@ -1,10 +1,12 @@
-"""The raw event table: Parquet partitioned by event_date, one current row per raw key.
-
-Writes merge a batch into the partitions (event dates) it touches: the touched
-partitions are read, unioned with the batch, reduced to the latest row per key and
-written back with dynamic partition overwrite; other partitions are not read or
-written.  A batch's rows get _ingest_seq values above every stored value, in arrival
-order, so the last arrival wins and a refresh can find what arrived after a mark.
+"""The raw event table: Parquet partitioned by event_date (and by default the UTC hour of ts), one current row per raw key.
+
+Writes merge a batch into the partitions it touches: those partitions are read,
+unioned with the batch, reduced to the latest row per key and written back with
+dynamic partition overwrite; other partitions are not read or written.  A raw key
+lives in exactly one (event_date, event_hour) partition, so a late event rewrites one
+hour of its day, not the whole day.  A batch's rows get _ingest_seq values above every
+stored value, in arrival order, so the last arrival wins and a refresh can find what
+arrived after a mark.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
+from adfunnel.functions.time import event_hour
 from adfunnel.operators.keyed import latest_per_key
 from adfunnel.session import scratch_path
 from adfunnel.sources.files import Mark, has_data_files
@@ -23,22 +26,44 @@ def _empty_raw(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], S.RAW_SCHEMA)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "dynamic") -> None:
-    """Write `df` partitioned by `column`; `dynamic` replaces only the partitions present in `df`.
+HOUR_PARTITION = "event_hour"
+
+
+def write_partitioned(df: DataFrame, path: str, columns, mode: str = "dynamic") -> None:
+    """Write `df` partitioned by `columns`; `dynamic` replaces only the partitions present in `df`.
 
     The rebalance hint lets adaptive execution size the output files: a hot date is
     split over several tasks and small dates are combined.
     """
-    (df.hint("rebalance", column).write.mode("overwrite")
-       .option("partitionOverwriteMode", mode).partitionBy(column).parquet(path))
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    (df.hint("rebalance", *columns).write.mode("overwrite")
+       .option("partitionOverwriteMode", mode).partitionBy(*columns).parquet(path))
 
 
 class RawTable:
-    """A raw event table at `path`."""
+    """A raw event table at `path`; `hour_partitions` adds the UTC hour of ts below event_date."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, hour_partitions: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partitions = ["event_date", HOUR_PARTITION] if hour_partitions else ["event_date"]
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if HOUR_PARTITION in self.partitions:
+            return rows.withColumn(HOUR_PARTITION, event_hour(F.col("ts")))
+        return rows
+
+    def read_hours(self, hours) -> DataFrame:
+        """Stored rows whose UTC hour of ts is among the hours of `hours` ((date, hour) pairs), pruned by partition.
+
+        Only the hour of day prunes: stored event dates need not be the date of ts.
+        """
+        if not self.exists():
+            return _empty_raw(self.spark)
+        frame = self.spark.read.parquet(self.path)
+        if HOUR_PARTITION in frame.columns:
+            frame = frame.where(F.col(HOUR_PARTITION).isin(sorted({int(h) for _, h in hours})))
+        return conform(frame, S.RAW_SCHEMA)
 
     def exists(self) -> bool:
         return has_data_files(self.spark, self.path)
@@ -74,15 +99,15 @@ class RawTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are (an append-only raw table keeps every version)."""
         self.max_seq()
-        rows, observation = self._observed(conform(rows, S.RAW_SCHEMA), "append")
-        rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(self.path)
+        rows, observation = self._observed(self._laid_out(conform(rows, S.RAW_SCHEMA)), "append")
+        rows.hint("rebalance", *self.partitions).write.mode("append").partitionBy(*self.partitions).parquet(self.path)
         self._advance(observation)
 
     def compact(self, source: DataFrame) -> None:
         """Rewrite every event_date partition of `source` to its keyed state (the latest row per key)."""
         self.max_seq()
         state, observation = self._observed(latest_per_key(conform(source, S.RAW_SCHEMA)), "compact")
-        write_partitioned(state, self.path, "event_date", "dynamic")
+        write_partitioned(self._laid_out(state), self.path, self.partitions, "dynamic")
         self._advance(observation)
 
     def merge(self, batch: DataFrame, arrival: list[str] | None = None) -> int:
@@ -101,13 +126,29 @@ class RawTable:
         # Stage the stamped batch so that a retried task sees the same numbers.
         stamped, observation = self._observed(stamped.select(*S.RAW_COLUMNS), "batch")
         stamped.write.mode("errorifexists").parquet(staged_path)
-        staged = read_tracking(self.spark, staged_path)
-        dates = [r[0] for r in staged.select("event_date").distinct().collect()]
-        if not dates:
+        staged = self._laid_out(read_tracking(self.spark, staged_path))
+        touched = [tuple(r) for r in staged.select(*self.partitions).distinct().collect()]
+        if not touched:
             return 0
         # The numbers are taken once staged: a failed merge leaves a gap, never a reuse.
         self._advance(observation)
-        existing = self.read().where(F.col("event_date").isin(dates)) if self.exists() else _empty_raw(self.spark)
-        merged = latest_per_key(existing.unionByName(staged))
-        write_partitioned(merged, self.path, "event_date", "dynamic")
+        existing = self._partitions_of(touched)
+        merged = latest_per_key(existing.unionByName(staged.select(*S.RAW_COLUMNS)))
+        write_partitioned(self._laid_out(merged), self.path, self.partitions, "dynamic")
         return staged.count()
+
+    def _partitions_of(self, touched: list[tuple]) -> DataFrame:
+        """Stored rows of the given partitions (event_date, or event_date and hour), pruned by partition."""
+        if not self.exists():
+            return _empty_raw(self.spark)
+        frame = self.spark.read.parquet(self.path)
+        by_date: dict = {}
+        for values in touched:
+            by_date.setdefault(values[0], set()).update(values[1:])
+        conditions = None
+        for day, hours in by_date.items():
+            term = F.col("event_date") == F.lit(day)
+            if HOUR_PARTITION in self.partitions and HOUR_PARTITION in frame.columns:
+                term = term & F.col(HOUR_PARTITION).isin(sorted(hours))
+            conditions = term if conditions is None else conditions | term
+        return conform(frame.where(conditions), S.RAW_SCHEMA)

@@ -80,7 +80,7 @@ class FunnelBatch:
             self.raw.merge(valid)
         finally:
             valid.unpersist()
-        fresh = hourly_funnel(funnel_rows(rows_of_hours(self.raw.read(), touched)))
+        fresh = hourly_funnel(funnel_rows(rows_of_hours(self.raw.read_hours(touched), touched)))
         self.funnel.replace_hours(touched, fresh)
 
 
