@@ -60,3 +60,17 @@ class Mark:
             out.writeBytes(f"{int(value)}\n")
         finally:
             out.close()
+
+
+def observed(observation, name: str, default=None):
+    """A metric of a finished write's Observation; `default` when the write's plan carried no rows to observe.
+
+    Spark can fold a plan over an empty local relation away, metrics node included.
+    """
+    from py4j.protocol import Py4JJavaError
+
+    try:
+        value = observation.get.get(name)
+    except Py4JJavaError:
+        return default
+    return default if value is None else value

@@ -18,7 +18,7 @@ from adfunnel import schemas as S
 from adfunnel.functions.time import event_hour
 from adfunnel.operators.keyed import latest_per_key
 from adfunnel.session import scratch_path
-from adfunnel.sources.files import Mark, has_data_files
+from adfunnel.sources.files import Mark, has_data_files, observed
 from adfunnel.sources.tables import conform, read_tracking
 
 
@@ -90,7 +90,7 @@ class RawTable:
         return rows.observe(observation, F.max(S.SEQ).alias("high")), observation
 
     def _advance(self, observation: Observation) -> None:
-        high = observation.get.get("high")
+        high = observed(observation, "high")
         if high is not None:
             mark = Mark(self.spark, self.path, "seq_mark")
             current = mark.read()
