@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
 from adfunnel.functions.bids import bid_double
-from adfunnel.functions.time import utc_date
 from adfunnel.operators.funnel import funnel_rows
 
 # Relative standard deviation of the distinct-visitor estimate.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
-from adfunnel.functions.time import event_hour
+from adfunnel.functions.time import event_hour, utc_date
 from adfunnel.operators.keyed import latest_per_key
 from adfunnel.session import scratch_path
 from adfunnel.sources.files import Mark, has_data_files, observed
@@ -87,7 +87,7 @@ class RawTable:
 
     def _observed(self, rows: DataFrame, name: str):
         observation = Observation(name)
-        return rows.observe(observation, F.max(S.SEQ).alias("high")), observation
+        return rows.observe(observation, F.max(S.SEQ).alias("high"), F.count(F.lit(1)).alias("rows")), observation
 
     def _advance(self, observation: Observation) -> None:
         high = observed(observation, "high")
@@ -110,11 +110,12 @@ class RawTable:
         write_partitioned(self._laid_out(state), self.path, self.partitions, "dynamic")
         self._advance(observation)
 
-    def merge(self, batch: DataFrame, arrival: list[str] | None = None) -> int:
+    def merge(self, batch: DataFrame, arrival: list[str] | None = None) -> list[tuple]:
         """Merge parsed, valid messages into the table; the last arrival per raw key wins.
 
         `batch` holds the 29 stored columns plus the `arrival` columns (default
-        timestamp, partition, offset) that order it.  Returns the number of batch rows.
+        timestamp, partition, offset) that order it.  Returns the distinct UTC
+        (date, hour) pairs of the batch's event times: the hours the merge touched.
         """
         arrival = list(arrival or S.ARRIVAL_ORDER)
         staged_path = scratch_path(self.spark, "raw-batch")
@@ -127,15 +128,18 @@ class RawTable:
         stamped, observation = self._observed(stamped.select(*S.RAW_COLUMNS), "batch")
         stamped.write.mode("errorifexists").parquet(staged_path)
         staged = self._laid_out(read_tracking(self.spark, staged_path))
-        touched = [tuple(r) for r in staged.select(*self.partitions).distinct().collect()]
+        hour_of = [utc_date(F.col("ts")).alias("_d"), event_hour(F.col("ts")).alias("_h")]
+        found = staged.select(*self.partitions, *hour_of).distinct().collect()
+        touched = sorted({tuple(r[c] for c in self.partitions) for r in found})
+        hours = sorted({(r["_d"], r["_h"]) for r in found})
         if not touched:
-            return 0
+            return []
         # The numbers are taken once staged: a failed merge leaves a gap, never a reuse.
         self._advance(observation)
         existing = self._partitions_of(touched)
         merged = latest_per_key(existing.unionByName(staged.select(*S.RAW_COLUMNS)))
         write_partitioned(self._laid_out(merged), self.path, self.partitions, "dynamic")
-        return staged.count()
+        return hours
 
     def _partitions_of(self, touched: list[tuple]) -> DataFrame:
         """Stored rows of the given partitions (event_date, or event_date and hour), pruned by partition."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfunnel import schemas as S
-from adfunnel.functions.time import event_hour, utc_date
 from adfunnel.operators.funnel import funnel_rows, hourly_funnel
 from adfunnel.operators.parsing import classify
 from adfunnel.plans.refresh import rows_of_hours
@@ -72,14 +71,9 @@ class FunnelBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         valid = classify(batch, S.ARRIVAL_ORDER).where(F.col("_reject").isNull()).select(*S.ARRIVAL_ORDER, *S.TRACKING_COLUMNS)
-        valid = valid.persist()
-        try:
-            touched = [tuple(r) for r in valid.select(utc_date(F.col("ts")), event_hour(F.col("ts"))).distinct().collect()]
-            if not touched:
-                return
-            self.raw.merge(valid)
-        finally:
-            valid.unpersist()
+        touched = self.raw.merge(valid)
+        if not touched:
+            return
         fresh = hourly_funnel(funnel_rows(rows_of_hours(self.raw.read_hours(touched), touched)))
         self.funnel.replace_hours(touched, fresh)
 
