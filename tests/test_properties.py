@@ -137,3 +137,12 @@ def test_flagship_plan_scans_once_and_broadcasts(spark, small_dir):
 def test_slice_filter_reaches_the_scan(spark, small_dir):
     plan = runs.slice_after(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(ts" in plan
+
+
+def test_broadcast_needs_both_limits(spark):
+    from adfunnel.operators.joins import fits_broadcast
+
+    small = spark.createDataFrame([("J1", "C1"), ("J2", None)], "job_id string, company_id string")
+    assert fits_broadcast(small, row_limit=2, byte_limit=6)
+    assert not fits_broadcast(small, row_limit=1)
+    assert not fits_broadcast(small, row_limit=2, byte_limit=5)
