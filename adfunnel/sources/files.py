@@ -27,6 +27,14 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under `path` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p) or fs.isFile(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
 class Mark:
     """A one-number file kept inside a table folder (an underscore name, so table readers skip it).
 

@@ -18,7 +18,7 @@ from adfunnel import schemas as S
 from adfunnel.functions.time import event_hour, utc_date
 from adfunnel.operators.keyed import latest_per_key
 from adfunnel.session import scratch_path
-from adfunnel.sources.files import Mark, has_data_files, observed
+from adfunnel.sources.files import Mark, child_names, has_data_files, observed
 from adfunnel.sources.tables import conform, read_tracking
 
 
@@ -40,13 +40,26 @@ def write_partitioned(df: DataFrame, path: str, columns, mode: str = "dynamic")
        .option("partitionOverwriteMode", mode).partitionBy(*columns).parquet(path))
 
 
+def stored_layout(spark: SparkSession, path: str) -> bool | None:
+    """Whether an existing table has hour partitions below event_date; None for a new or flat table."""
+    dates = [n for n in child_names(spark, path) if n.startswith("event_date=")]
+    if not dates:
+        return None
+    return any(n.startswith(f"{HOUR_PARTITION}=") for n in child_names(spark, f"{path.rstrip('/')}/{dates[0]}"))
+
+
 class RawTable:
-    """A raw event table at `path`; `hour_partitions` adds the UTC hour of ts below event_date."""
+    """A raw event table at `path`; `hour_partitions` adds the UTC hour of ts below event_date.
+
+    An existing table keeps the layout it has; `hour_partitions` applies to new tables.
+    """
 
     def __init__(self, spark: SparkSession, path: str, hour_partitions: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partitions = ["event_date", HOUR_PARTITION] if hour_partitions else ["event_date"]
+        found = stored_layout(spark, self.path)
+        hourly = hour_partitions if found is None else found
+        self.partitions = ["event_date", HOUR_PARTITION] if hourly else ["event_date"]
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if HOUR_PARTITION in self.partitions:

@@ -48,3 +48,15 @@ def test_filtered_scan_returns_exactly_the_matching_rows(spark, small_dir):
     raw = read_tracking(spark, table_path(small_dir, "tracking_events"))
     day = raw.where(F.col("event_date") == F.lit("2026-06-03").cast("date"))
     assert day.count() == raw.where(F.col("event_date").cast("string") == "2026-06-03").count() > 0
+
+
+def test_raw_table_keeps_its_layout(spark, small_dir):
+    from adfunnel.sources.raw_store import RawTable
+
+    path = scratch_path(spark, "layout")
+    raw = read_tracking(spark, table_path(small_dir, "tracking_events"))
+    RawTable(spark, path, hour_partitions=False).compact(raw)
+    reopened = RawTable(spark, path)
+    assert reopened.partitions == ["event_date"]
+    reopened.append(raw.limit(5))
+    assert reopened.read().count() > 0
