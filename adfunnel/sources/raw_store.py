@@ -131,6 +131,44 @@ class RawTable:
         (date, hour) pairs of the batch's event times: the hours the merge touched.
         """
         arrival = list(arrival or S.ARRIVAL_ORDER)
+        if arrival == S.ARRIVAL_ORDER:
+            return self._merge_records(batch)
+        return self._merge_ordered(batch, arrival)
+
+    def _merge_records(self, batch: DataFrame) -> list[tuple]:
+        """Merge stream records: sequence numbers follow the broker timestamp, ties break on partition and offset.
+
+        _ingest_seq = base + microseconds since the batch's first timestamp, so it never
+        decreases along arrival order and is the same on every task retry; no sort and no
+        staging are needed.  Rows of one key with equal numbers are ordered by partition,
+        then offset, inside the same aggregate that picks the winner.
+        """
+        base = self.max_seq() + 1
+        rows = self._laid_out(batch.select(*S.ARRIVAL_ORDER, *S.TRACKING_COLUMNS))
+        micros = F.unix_micros(F.col("timestamp"))
+        summary = rows.groupBy(*self.partitions, utc_date(F.col("ts")).alias("_d"), event_hour(F.col("ts")).alias("_h")).agg(
+            F.min(micros).alias("_lo"), F.max(micros).alias("_hi")).collect()
+        if not summary:
+            return []
+        spans = [r["_lo"] for r in summary if r["_lo"] is not None]
+        first = min(spans) if spans else 0
+        last = max([r["_hi"] for r in summary if r["_hi"] is not None] or [first])
+        touched = sorted({tuple(r[c] for c in self.partitions) for r in summary})
+        hours = sorted({(r["_d"], r["_h"]) for r in summary})
+        # Numbers are handed out before the write: a failed merge leaves a gap, never a reuse.
+        mark = Mark(self.spark, self.path, "seq_mark")
+        mark.save(max(mark.read() or 0, base + last - first))
+        stamped = rows.withColumn(S.SEQ, F.lit(base) + F.coalesce(micros, F.lit(first)) - F.lit(first))
+        existing = self._partitions_of(touched).withColumns(
+            {"partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("bigint")})
+        columns = [*S.RAW_COLUMNS, "partition", "offset"]
+        union = existing.select(*columns).unionByName(stamped.select(*columns))
+        merged = latest_per_key(union, tiebreak=["partition", "offset"])
+        write_partitioned(self._laid_out(merged), self.path, self.partitions, "dynamic")
+        return hours
+
+    def _merge_ordered(self, batch: DataFrame, arrival: list[str]) -> list[tuple]:
+        """Merge rows ordered by arbitrary `arrival` columns: number them along a distributed sort."""
         staged_path = scratch_path(self.spark, "raw-batch")
         base = self.max_seq()
         # Stamp sequence numbers in arrival order: a global sort (range-partitioned, no
