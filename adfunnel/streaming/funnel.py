@@ -45,17 +45,21 @@ class FunnelTable:
         return self.spark.read.parquet(self.path).select([F.col(f.name).cast(f.dataType) for f in FUNNEL_SCHEMA.fields])
 
     def replace_hours(self, touched: list, fresh: DataFrame) -> None:
-        """Replace the rows of the touched (date, hour) pairs by `fresh`; a date left without rows is emptied."""
+        """Replace the rows of the touched (date, hour) pairs by `fresh`; a date left without rows is emptied.
+
+        The recomputed rows are staged (they are few: one per grain of the touched hours);
+        the dates that keep a row come from the staged rows and the untouched hours of old
+        rows, so the table is written once.
+        """
         hours = self.spark.createDataFrame(touched, "date date, hour int")
         dates = sorted({t[0] for t in touched})
+        staged_path = scratch_path(self.spark, "funnel-rows")
+        fresh.select(*FUNNEL_COLUMNS).write.parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path).select(*FUNNEL_COLUMNS)
         old = self.read().where(F.col("date").isin(dates)).join(F.broadcast(hours), ["date", "hour"], "left_anti")
-        staged_path = scratch_path(self.spark, "funnel-dates")
-        old.select(*FUNNEL_COLUMNS).unionByName(fresh.select(*FUNNEL_COLUMNS)).write.partitionBy("date").parquet(staged_path)
-        filled = set()
-        if has_data_files(self.spark, staged_path):
-            staged = self.spark.read.parquet(staged_path)
-            filled = {r[0] for r in staged.select("date").distinct().collect()}
-            write_partitioned(staged.select(*FUNNEL_COLUMNS), self.path, "date", "dynamic")
+        kept = old.select(*FUNNEL_COLUMNS)
+        filled = {r[0] for r in staged.select("date").union(kept.select("date")).distinct().collect()}
+        write_partitioned(kept.unionByName(staged), self.path, "date", "dynamic")
         empty = self.spark.createDataFrame([], FUNNEL_SCHEMA).drop("date")
         for d in dates:
             if d not in filled:
