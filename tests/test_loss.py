@@ -7,6 +7,7 @@ from adfunnel.operators.loss import replace_mode_loss
 
 
 def raw_rows(spark, rows):
+    """Made-up raw rows: (sequence, minute of the day, job, event type)."""
     full = []
     for seq, clock, job, track in rows:
         ts = dt.datetime(2026, 6, 1) + dt.timedelta(minutes=clock)
