@@ -53,6 +53,8 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--loaded-at", default=None, help="load time stamped on report rows (UTC); now by default")
     parser.add_argument("--sources-tag", default=S.DEFAULT_SOURCE)
     parser.add_argument("--out", help="output folder of the report job")
+    parser.add_argument("--prune-dates", action="store_true",
+                        help="replace mode: skip raw date partitions before the cursor's date (tables this ingest wrote)")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -72,7 +74,8 @@ def main(argv: list[str] | None = None) -> dict:
         result.update(rows_written=out.rows_written, status=out.status, saved_seq=out.saved_seq)
     elif args.job == "refresh":
         if args.mode == "replace":
-            out = R.refresh_report_replace(spark, raw.read(), jobs, report, loaded_at, args.sources_tag)
+            out = R.refresh_report_replace(spark, raw.read(), jobs, report, loaded_at, args.sources_tag,
+                                           prune_dates=args.prune_dates)
         else:
             out = R.refresh_report(spark, raw.read(), jobs, report, loaded_at, state=state, sources=args.sources_tag)
         result.update(rows_written=out.rows_written, status=out.status, saved_seq=out.saved_seq)

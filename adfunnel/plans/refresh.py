@@ -92,11 +92,15 @@ def refresh_report(spark: SparkSession, raw: DataFrame, jobs: DataFrame, report:
 
 
 def refresh_report_replace(spark: SparkSession, raw: DataFrame, jobs: DataFrame, report: ReportTable, loaded_at,
-                           sources: str = S.DEFAULT_SOURCE) -> RefreshResult:
-    """The literal refresh: aggregate current raw rows newer than the report's cursor and upsert them."""
+                           sources: str = S.DEFAULT_SOURCE, prune_dates: bool = False) -> RefreshResult:
+    """The literal refresh: aggregate current raw rows newer than the report's cursor and upsert them.
+
+    `prune_dates` adds the event_date bound of `slice_after` for raw tables whose stored
+    dates are never before the date of ts.
+    """
     cursor = high_water_mark(report.read()).first()[0]
     cursor_text = cursor.strftime("%Y-%m-%d %H:%M:%S")
-    sliced = slice_after(raw, cursor_text)
+    sliced = slice_after(raw, cursor_text, prune_dates=prune_dates)
     if sliced.isEmpty():
         return RefreshResult(0, NO_NEW_DATA.format(cursor=cursor_text))
     result = report.upsert(hourly_report(sliced, jobs, loaded_at, sources))

@@ -146,3 +146,15 @@ def test_broadcast_needs_both_limits(spark):
     assert fits_broadcast(small, row_limit=2, byte_limit=6)
     assert not fits_broadcast(small, row_limit=1)
     assert not fits_broadcast(small, row_limit=2, byte_limit=5)
+
+
+def test_slice_prunes_date_partitions_when_asked(spark, small_dir):
+    from adfunnel.operators.cursor import slice_after
+    from adfunnel.plans.runs import seeded_raw
+
+    raw = seeded_raw(spark, runs.read_tracking(spark, small_dir))
+    plain = slice_after(raw.read(), "2026-06-10 12:00:00")
+    pruned = slice_after(raw.read(), "2026-06-10 12:00:00", prune_dates=True)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-06-10" in plan
+    assert bag(pruned) == bag(plain)
