@@ -77,7 +77,8 @@ def main(argv: list[str] | None = None) -> dict:
             out = R.refresh_report_replace(spark, raw.read(), jobs, report, loaded_at, args.sources_tag,
                                            prune_dates=args.prune_dates)
         else:
-            out = R.refresh_report(spark, raw.read(), jobs, report, loaded_at, state=state, sources=args.sources_tag)
+            out = R.refresh_report(spark, raw.read(), jobs, report, loaded_at, state=state, sources=args.sources_tag,
+                                   read_hours=raw.read_hours)
         result.update(rows_written=out.rows_written, status=out.status, saved_seq=out.saved_seq)
     elif args.job == "rebuild":
         result["rows"] = R.rebuild_report(raw.read(), jobs, report, loaded_at, args.sources_tag)

@@ -20,4 +20,5 @@ def run_pipeline(spark: SparkSession, messages: DataFrame, raw: RawTable, jobs:
     read from and saved to it after the report write; `saved_seq` overrides the mark.
     """
     stream_ingest(messages, raw, checkpoint, rejects_path=rejects_path, available_now=True)
-    return refresh_report(spark, raw.read(), jobs, report, loaded_at, saved_seq=saved_seq, state=state, sources=sources)
+    return refresh_report(spark, raw.read(), jobs, report, loaded_at, saved_seq=saved_seq, state=state, sources=sources,
+                          read_hours=raw.read_hours)

@@ -68,10 +68,13 @@ def stale_report_rows(report: DataFrame, raw: DataFrame, jobs: DataFrame, saved_
 
 def refresh_report(spark: SparkSession, raw: DataFrame, jobs: DataFrame, report: ReportTable, loaded_at,
                    saved_seq: int | None = None, state: SeqState | None = None,
-                   sources: str = S.DEFAULT_SOURCE) -> RefreshResult:
+                   sources: str = S.DEFAULT_SOURCE, read_hours=None) -> RefreshResult:
     """Recompute every report hour touched by raw rows that arrived after the saved mark.
 
     `saved_seq` overrides the mark kept in `state`; with neither, every row is new.
+    `read_hours`, given the touched (date, hour) pairs, returns raw rows that include
+    all rows of those hours (for example `RawTable.read_hours`, which prunes hour
+    partitions); by default `raw` itself is read.
     """
     mark = saved_seq if saved_seq is not None else (state.read() if state is not None else None)
     newer = raw if mark is None else raw.where(F.col(S.SEQ) > F.lit(int(mark)))
@@ -84,7 +87,8 @@ def refresh_report(spark: SparkSession, raw: DataFrame, jobs: DataFrame, report:
     high = max(r.high for r in touched_rows)
     hours = [(r.dates, r.hours) for r in touched_rows]
     touched = spark.createDataFrame(hours, "dates date, hours int")
-    fresh = hourly_report(rows_of_hours(raw, hours), jobs, loaded_at, sources)
+    source = read_hours(hours) if read_hours is not None else raw
+    fresh = hourly_report(rows_of_hours(source, hours), jobs, loaded_at, sources)
     result = report.replace_hours(touched, fresh)
     if state is not None and high is not None:
         state.save(int(high))
