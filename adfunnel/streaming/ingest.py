@@ -9,6 +9,8 @@ failure merges the same messages again, which leaves the same rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +44,16 @@ def read_event_stream(spark: SparkSession, source: str = "kafka", path: str | No
 
 
 class IngestBatch:
-    """The foreachBatch function of the ingest stream."""
+    """The foreachBatch function of the ingest stream.
+
+    Reject counts are written per (stream, batch) with partition overwrite, so a batch
+    replayed after a failure replaces its own counts instead of adding them again.
+    """
 
-    def __init__(self, raw: RawTable, rejects_path: str | None = None):
+    def __init__(self, raw: RawTable, rejects_path: str | None = None, stream: str = "ingest"):
         self.raw = raw
         self.rejects_path = rejects_path
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch, S.ARRIVAL_ORDER).persist()
@@ -54,7 +61,9 @@ class IngestBatch:
             if self.rejects_path:
                 counts = classified.where(F.col("_reject").isNotNull()).groupBy(F.col("_reject").alias("reason")).agg(
                     F.count(F.lit(1)).alias("messages"))
-                counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.rejects_path)
+                tagged = counts.withColumns({"stream": F.lit(self.stream), "batch_id": F.lit(batch_id).cast("bigint")})
+                (tagged.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                       .partitionBy("stream", "batch_id").parquet(self.rejects_path))
             valid = classified.where(F.col("_reject").isNull()).select(*S.ARRIVAL_ORDER, *S.TRACKING_COLUMNS)
             self.raw.merge(valid)
         finally:
@@ -67,7 +76,9 @@ def stream_ingest(messages: DataFrame, raw: RawTable, checkpoint: str, rejects_p
 
     Returns the StreamingQuery (already finished for a bounded run).
     """
-    writer = messages.writeStream.foreachBatch(IngestBatch(raw, rejects_path)).option("checkpointLocation", checkpoint)
+    # Reject counts are keyed by the checkpoint, which names the stream across restarts.
+    tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+    writer = messages.writeStream.foreachBatch(IngestBatch(raw, rejects_path, tag)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -82,9 +93,8 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """Total rejected messages per reason over all batches; every reason appears."""
     from adfunnel.sources.files import has_data_files
 
-    totals = {r: 0 for r in REJECT_REASONS}
     if has_data_files(spark, path):
         stored = spark.read.parquet(path).groupBy("reason").agg(F.sum("messages").alias("messages"))
         reasons = spark.createDataFrame([(r,) for r in REJECT_REASONS], "reason string")
         return reasons.join(stored, "reason", "left").select("reason", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"))
-    return spark.createDataFrame(list(totals.items()), "reason string, messages bigint")
+    return spark.createDataFrame([(r, 0) for r in REJECT_REASONS], "reason string, messages bigint")

@@ -49,11 +49,12 @@ class FailOnce(SI.IngestBatch):
     """Merges the batch, then fails before the stream can commit it, once."""
 
     failed = False
+    fail_batch = 1
 
     def __call__(self, batch, batch_id):
         super().__call__(batch, batch_id)
-        if batch_id == 1 and not FailOnce.failed:
-            FailOnce.failed = True
+        if batch_id == self.fail_batch and not type(self).failed:
+            type(self).failed = True
             raise RuntimeError("stopped before commit")
 
 
@@ -95,3 +96,25 @@ def test_refresh_rerun_after_failed_mark_save(spark):
     refresh_report(spark, raw.read(), jobs, once, "2025-10-01 12:00:00")
     assert bag(report.read()) == bag(once.read())
     assert SeqState(spark, state_path).read() == raw.read().agg(F.max(S.SEQ)).first()[0]
+
+
+def test_reject_counts_survive_a_replayed_batch(spark):
+    records = made_up_records(spark)
+    folder = write_pieces(spark, records, 3)
+    raw = RawTable(spark, scratch_path(spark, "raw-rejects"))
+    checkpoint, rejects = scratch_path(spark, "ck-rejects"), scratch_path(spark, "rejects")
+    class FailOnceCounting(FailOnce):
+        # The broken payload sits in the first file, so the first batch is the one replayed.
+        failed = False
+        fail_batch = 0
+
+    stream = SI.read_event_stream(spark, "parquet", folder, maxFilesPerTrigger="1")
+    import hashlib
+    tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+    query = stream.writeStream.foreachBatch(FailOnceCounting(raw, rejects, tag)).option("checkpointLocation", checkpoint)
+    with pytest.raises(Exception):
+        query.trigger(availableNow=True).start().awaitTermination()
+    SI.stream_ingest(SI.read_event_stream(spark, "parquet", folder, maxFilesPerTrigger="1"), raw, checkpoint,
+                     rejects_path=rejects)
+    totals = {r.reason: r.messages for r in SI.read_rejects(spark, rejects).collect()}
+    assert totals == {"bad_payload": 1, "bad_time": 0, "no_job": 0}
