@@ -43,14 +43,16 @@ def bucket_by_hour(df: DataFrame) -> DataFrame:
     return df.withColumns({"date": utc_date(F.col("ts")), "hour": event_hour(F.col("ts"))})
 
 
-def funnel_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def funnel_rows(raw: DataFrame, columns: list[str] | None = None, key: list[str] | None = None) -> DataFrame:
     """Raw table -> counted, defaulted, bucketed rows: the input of every hourly aggregate.
 
     Only the columns the aggregates read are carried through the keyed state, so the
-    scan reads those columns and the shuffle moves nothing else.
+    scan reads those columns and the shuffle moves nothing else.  `key` is the raw key
+    (event_date, ts, job_id by default; add create_time to keep distinct events that
+    share a second and a job).
     """
     columns = columns or ["ts", "job_id", "custom_track", "bid", "campaign_id", "group_id", "publisher_id"]
-    current = latest_per_key(raw.where(F.col("job_id").isNotNull()), carry=columns)
+    current = latest_per_key(raw.where(F.col("job_id").isNotNull()), key=key, carry=columns)
     return bucket_by_hour(fill_defaults(filter_event_type(current.select(*columns))))
 
 

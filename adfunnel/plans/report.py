@@ -11,14 +11,14 @@ from adfunnel.operators.joins import BROADCAST_ROW_LIMIT
 
 
 def hourly_report(raw: DataFrame, jobs: DataFrame, loaded_at, sources: str = S.DEFAULT_SOURCE,
-                  row_limit: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  row_limit: int | None = BROADCAST_ROW_LIMIT, key: list[str] | None = None) -> DataFrame:
     """For each job and hour: clicks, spend, mean bid, conversions and applications, per owning company.
 
     One lazy plan: keyed state of the raw table (one shuffle on the raw key), one
     aggregate on the grain (one shuffle, combined map-side), a checked broadcast join to
-    the dimension's (job, company) pairs and a projection.
+    the dimension's (job, company) pairs and a projection.  `key` overrides the raw key.
     """
-    funnel = hourly_funnel(funnel_rows(raw))
+    funnel = hourly_funnel(funnel_rows(raw, key=key))
     return shape_report(enrich_with_company(funnel, jobs, row_limit), loaded_at, sources)
 
 

@@ -118,3 +118,13 @@ def test_offset_time_converts_to_utc(spark):
                                                              "2025-10-01 10:00:00", "2024-01-02T01:00:00+08:00"), "UTF-8"))
     row = valid_tracking(msgs).first()
     assert row.ts == dt.datetime(2024, 1, 1, 17, 0, 0) and row.event_date == dt.date(2024, 1, 1)
+
+
+def test_create_time_in_the_key_keeps_both_events(spark):
+    # An append-only raw frame holding every valid message, numbered by offset.
+    appended = valid_tracking(golden.messages(spark), ["offset"]).withColumnRenamed("offset", S.SEQ)
+    keyed_by_time = hourly_report(appended, golden.jobs(spark), "2025-10-01 12:00:00",
+                                  key=S.RAW_KEY + ["create_time"])
+    rows = keyed_by_time.where("job_id = 'J2117' AND hours = 11").collect()
+    assert {(r.company_id, r.clicks, r.disqualified_application) for r in rows} == {
+        ("COMP002", 1, 1), ("COMP003", 1, 1)}
