@@ -256,10 +256,12 @@ def seeded_report(spark: SparkSession, report: DataFrame) -> ReportTable:
 
 
 def compact_raw(spark, folder):
+    """Rewrite tracking_events to its keyed state in a new table, partition by partition."""
     return seeded_raw(spark, _tables(spark, folder).tracking_events()).read()
 
 
 def write_tracking(spark, folder):
+    """Merge every valid message into the keyed state of tracking_events; the messages arrive last."""
     t = _tables(spark, folder)
     table = seeded_raw(spark, t.tracking_events())
     table.merge(parsing.valid_tracking(t.tracking_messages(), S.ARRIVAL_ORDER))
@@ -267,6 +269,7 @@ def write_tracking(spark, folder):
 
 
 def upsert_report(spark, folder, loaded_at=DEFAULT_LOADED_AT):
+    """Upsert the hourly report of all raw events into a copy of funnel_report by the null-safe report key."""
     t = _tables(spark, folder)
     table = seeded_report(spark, t.funnel_report())
     table.upsert(P.hourly_report(t.tracking_events(), t.job_table(), loaded_at))
@@ -274,6 +277,7 @@ def upsert_report(spark, folder, loaded_at=DEFAULT_LOADED_AT):
 
 
 def refresh_report(spark, folder, saved_seq=None, loaded_at=DEFAULT_LOADED_AT):
+    """Recompute refresh of a copy of funnel_report; the mark defaults to the midpoint of the sequence range."""
     t = _tables(spark, folder)
     raw = t.tracking_events()
     if saved_seq is None:
@@ -291,15 +295,18 @@ def _replace_run(spark, folder, loaded_at):
 
 
 def refresh_report_replace(spark, folder, loaded_at=DEFAULT_LOADED_AT):
+    """The literal refresh (cursor = latest load time, upsert of the slice) applied to a copy of funnel_report."""
     return _replace_run(spark, folder, loaded_at)[0].read()
 
 
 def run_summary(spark, folder, loaded_at=DEFAULT_LOADED_AT):
+    """Rows written and status line of one literal refresh run."""
     result = _replace_run(spark, folder, loaded_at)[1]
     return spark.createDataFrame([(result.rows_written, result.status)], "rows_written bigint, status string")
 
 
 def rebuild_report(spark, folder, loaded_at=DEFAULT_LOADED_AT):
+    """Full rebuild of the report from all raw events; no old row survives."""
     t = _tables(spark, folder)
     table = seeded_report(spark, t.funnel_report())
     R.rebuild_report(t.tracking_events(), t.job_table(), table, loaded_at)
@@ -307,6 +314,7 @@ def rebuild_report(spark, folder, loaded_at=DEFAULT_LOADED_AT):
 
 
 def refresh_in_batches(spark, folder, k=4, loaded_at=DEFAULT_LOADED_AT):
+    """Append tracking_events in k sequence ranges, refreshing after each; the result does not depend on k."""
     t = _tables(spark, folder)
     events = t.tracking_events()
     report = seeded_report(spark, t.funnel_report())
@@ -324,6 +332,7 @@ def _message_stream(spark, folder, **options):
 
 
 def read_event_stream(spark, folder):
+    """Stream every record of tracking_messages, unparsed, into a record table."""
     _tables(spark, folder)
     out, checkpoint = scratch_path(spark, "records"), scratch_path(spark, "records-checkpoint")
     query = (_message_stream(spark, folder).writeStream.format("parquet").option("path", out)
@@ -333,6 +342,7 @@ def read_event_stream(spark, folder):
 
 
 def stream_ingest(spark, folder):
+    """Stream tracking_messages from the earliest record into a new keyed raw table."""
     _tables(spark, folder)
     raw = RawTable(spark, scratch_path(spark, "raw-stream"))
     SI.stream_ingest(_message_stream(spark, folder), raw, scratch_path(spark, "ingest-checkpoint"),
@@ -341,6 +351,7 @@ def stream_ingest(spark, folder):
 
 
 def ingest_and_refresh(spark, folder, loaded_at=DEFAULT_LOADED_AT):
+    """Drain the message stream into the keyed raw table, then refresh the hours the messages touched."""
     t = _tables(spark, folder)
     raw = seeded_raw(spark, t.tracking_events())
     report = seeded_report(spark, t.funnel_report())
@@ -352,6 +363,7 @@ def ingest_and_refresh(spark, folder, loaded_at=DEFAULT_LOADED_AT):
 
 
 def stream_hourly_funnel(spark, folder):
+    """Keep the hourly funnel current from the message stream; the funnel table after every message."""
     _tables(spark, folder)
     raw = RawTable(spark, scratch_path(spark, "raw-funnel"))
     table = SF.FunnelTable(spark, scratch_path(spark, "funnel"))
@@ -360,6 +372,7 @@ def stream_hourly_funnel(spark, folder):
 
 
 def replay_tracking(spark, folder, published_at=DEFAULT_LOADED_AT):
+    """Publish the current raw rows in sequence order and ingest the messages into a new raw table."""
     t = _tables(spark, folder)
     current = keyed.latest_per_key(t.tracking_events())
     records_path = scratch_path(spark, "replay-records")
