@@ -158,3 +158,22 @@ def test_slice_prunes_date_partitions_when_asked(spark, small_dir):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-06-10" in plan
     assert bag(pruned) == bag(plain)
+
+
+def test_stage_merge_is_one_aggregate_not_joins(spark, small_dir):
+    plan = runs.merge_funnel_metrics(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_recompute_reads_only_touched_hours(spark, small_dir):
+    import datetime as dt
+
+    from adfunnel.plans.refresh import rows_of_hours
+
+    hours = [(dt.date(2026, 6, 3), 5), (dt.date(2026, 6, 4), 7)]
+    rows = rows_of_hours(runs.read_tracking(spark, small_dir), hours)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan
+    assert "LeftSemi" in plan
+    got = {(r.ts.date(), r.ts.hour) for r in rows.select("ts").collect()}
+    assert got <= set(hours) and got
