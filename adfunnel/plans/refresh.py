@@ -102,8 +102,8 @@ def refresh_report_replace(spark: SparkSession, raw: DataFrame, jobs: DataFrame,
     `prune_dates` adds the event_date bound of `slice_after` for raw tables whose stored
     dates are never before the date of ts.
     """
-    cursor = high_water_mark(report.read()).first()[0]
-    cursor_text = cursor.strftime("%Y-%m-%d %H:%M:%S")
+    # Formatted by Spark in the session zone: a collected timestamp would take the Python process's zone.
+    cursor_text = high_water_mark(report.read()).select(F.date_format("cursor", "yyyy-MM-dd HH:mm:ss")).first()[0]
     sliced = slice_after(raw, cursor_text, prune_dates=prune_dates)
     if sliced.isEmpty():
         return RefreshResult(0, NO_NEW_DATA.format(cursor=cursor_text))
