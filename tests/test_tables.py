@@ -60,3 +60,16 @@ def test_raw_table_keeps_its_layout(spark, small_dir):
     assert reopened.partitions == ["event_date"]
     reopened.append(raw.limit(5))
     assert reopened.read().count() > 0
+
+
+def test_rejects_of_a_stream_that_never_ran_are_zero(spark):
+    from adfunnel.streaming.ingest import read_rejects
+
+    totals = {r.reason: r.messages for r in read_rejects(spark, scratch_path(spark, "no-rejects")).collect()}
+    assert totals == {"bad_payload": 0, "bad_time": 0, "no_job": 0}
+
+
+def test_declared_dimension_reads_empty(spark):
+    ensure_tables(spark, scratch_path(spark, "d-raw"), scratch_path(spark, "d-report"),
+                  jobs_path=scratch_path(spark, "d-jobs"), prefix="u_")
+    assert spark.table("u_job_table").columns == S.JOB_COLUMNS and spark.table("u_job_table").count() == 0
