@@ -2,34 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.tables import ascii_lower, staged
+from adfunnel.llm.tables import staged
+from adfunnel.llm.words import WORD, with_value, words
 from adfunnel.operators.joins import small_side_join
 
-# Everything in ASCII but letters and digits parts words; all other characters belong to them.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
-
-def with_value(value: Column, make: Callable[[Column], Column]) -> Column:
-    """An expression of a value that is computed once, where a lambda would compute it for every element."""
-    return F.get(F.transform(F.array(value), make), F.lit(0))
-
 
 def _positions(values: Column, size: Column) -> Column:
     """Where runs of `size` elements start in an array."""
     return F.when(F.size(values) >= size, F.sequence(F.lit(0), F.size(values) - size)).otherwise(F.array().cast("array<int>"))
 
 
-def words(text: Column) -> Column:
-    """The lower-cased words of a text; none for null."""
-    return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda word: word != "")
-
-
 def grams(values: Column, size: int) -> Column:
     """Hashes of all runs of `size` elements; an array that is shorter has none."""
     return with_value(

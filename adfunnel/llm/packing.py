@@ -59,7 +59,7 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     return bounds[::-1]
 
 
-def pack(docs: DataFrame, length: Column, token_budget: int, buckets: int = 16) -> DataFrame:
+def pack(docs: DataFrame, length: Column, token_budget: int, buckets: int = 32) -> DataFrame:
     """Columns (doc_id, n_tokens, bucket_length, batch, slot) of every row of `docs`.
 
     `length` gives a row's tokens (null and less than 1 count as 1). A batch holds rows of one bucket, each

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from adfunnel.llm.decontaminate import find_contamination
 from adfunnel.llm.packing import pack, word_count
 from adfunnel.llm.quality import score_quality
+from adfunnel.llm.scoring import score_documents
+from adfunnel.llm.search import search
 from adfunnel.llm.sharding import assign_shards
 from adfunnel.llm.simhash import near_duplicates
 from adfunnel.llm.tables import fold, table
@@ -74,3 +76,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 4) == 2
     scored = score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them; the rest is held out."""
+    held_out = fold(F.col("doc_id"), 5) == 1
+    scored = score_documents(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all documents for every fiftieth one."""
+    return search(table(spark, folder, "documents"), F.col("doc_id") % 50 == 0, k=10)

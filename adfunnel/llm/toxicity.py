@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm.boosting import BoostedTrees
 from adfunnel.llm.calibration import calibrated, fit_isotonic
-from adfunnel.llm.tables import labelled_sample
+from adfunnel.llm.tables import labelled_sample, staged
+from adfunnel.llm.words import words
 
 # Common English insults. Pass another set for other languages or a stricter policy.
 INSULTS = frozenset(
@@ -40,8 +41,8 @@ def _unmasked(token: bytes, insults: frozenset[bytes]) -> bool:
     return any(shape.fullmatch(word) for word in insults)
 
 
-def features(text: bytes | None, insults: frozenset[bytes], address: frozenset[bytes]) -> list[float]:
-    """Dense features of a text: how many insults, how close to words of address, and the tone's rates."""
+def features(text: bytes | None, insults: frozenset[bytes], address: frozenset[bytes], learned: frozenset[bytes]) -> list[float]:
+    """Dense features of a text: how many insults and telling words, how close to words of address, and the tone's rates."""
     text = text or b""
     low = text.lower()
     words = low.translate(_SPACED).split()
@@ -57,19 +58,35 @@ def features(text: bytes | None, insults: frozenset[bytes], address: frozenset[b
         near = sum(int(np.abs(spots - i).min() <= NEAR) for i in hits)
     at = np.array(hits, int)
     dense = int((np.searchsorted(at, at + WINDOW) - np.arange(len(at))).max()) if hits else 0
+    told = [word for word in words if word in learned]
     letters = len(text) - len(text.translate(None, string.ascii_letters.encode()))
     capitals = len(text) - len(text.translate(None, string.ascii_uppercase.encode()))
     signs = len(text) - len(text.translate(None, PUNCTUATION))
     return [
         len(hits) / many, float(len(hits)), float(len({words[i] for i in hits})), float(dense),
-        hidden / many, float(hidden), near / many, float(near), len(called) / many,
+        len(told) / many, float(len(told)), float(len(set(told))), hidden / many, float(hidden), near / many, float(near), len(called) / many,
         capitals / (letters or 1), signs / size, text.count(b"!") / size, float(np.log1p(many)),
     ]
 
 
-def _matrix(texts: list[bytes | None], insults: frozenset[str], address: frozenset[str]) -> np.ndarray:
-    bad, you = (frozenset(word.encode() for word in words) for words in (insults, address))
-    return np.array([features(text, bad, you) for text in texts], float).reshape(len(texts), -1)
+def _matrix(texts: list[bytes | None], *lists: frozenset[str]) -> np.ndarray:
+    insults, address, learned = (frozenset(word.encode() for word in words) for words in lists)
+    return np.array([features(text, insults, address, learned) for text in texts], float).reshape(len(texts), -1)
+
+
+def telling_words(sample: DataFrame, most: int = 2_000, least: int = 4, times: float = 8.0) -> frozenset[str]:
+    """Words that stand in at least `least` toxic texts of a labelled sample, and `times` as often as in others.
+
+    They extend the word list to languages it doesn't cover. Texts count once each, whatever their copies.
+    """
+    texts = sample.dropDuplicates(["text"])
+    toxic, every = texts.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    if not 0 < toxic < every:
+        return frozenset()
+    counts = texts.select("label", F.explode(F.array_distinct(words(F.col("text")))).alias("word")).groupBy("word").agg(F.sum("label").alias("bad"), F.count("*").alias("all"))
+    odds = (F.col("bad") / toxic) / ((F.col("all") - F.col("bad") + 0.5) / (every - toxic))
+    found = counts.where((F.col("bad") >= least) & (odds >= times)).orderBy(F.desc("bad"), "word").limit(most)
+    return frozenset(row["word"] for row in found.collect())
 
 
 def train_toxicity(
@@ -89,9 +106,10 @@ def train_toxicity(
 
     @F.arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_matrix(texts.to_pylist(), insults, address)), pa.list_(pa.float64()))
+        return pa.array(list(_matrix(texts.to_pylist(), insults, address, learned)), pa.list_(pa.float64()))
 
-    sample = labelled_sample(docs, labels, "toxic", training, rows)
+    sample = staged(labelled_sample(docs, labels, "toxic", training, rows), "toxicity-sample")
+    learned = telling_words(sample) - insults
     seen = sample.select("doc_id", "label", measured(F.col("text").cast("binary")).alias("x")).toPandas().sort_values("doc_id")
     if seen.empty:
         return lambda text: F.lit(0.5)
@@ -103,7 +121,7 @@ def train_toxicity(
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(calibrated(points, model.score(_matrix(texts.to_pylist(), insults, address))))
+        return pa.array(calibrated(points, model.score(_matrix(texts.to_pylist(), insults, address, learned))))
 
     return lambda text: score(text.cast("binary"))
 
