@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from the session (`SparkContext.setCheckpointDir` or `spark.checkpoint.dir`).
-    A job that needs a scratch table fails clearly when the cluster names none, rather
-    than writing to a machine-local folder.
+    Where neither is set, a session that runs on this machine alone gets a temporary folder;
+    on a cluster the job fails clearly rather than writing to a machine-local folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adfunnel-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir or call "
