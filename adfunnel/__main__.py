@@ -74,18 +74,18 @@ def main(argv: list[str] | None = None) -> dict:
         result.update(rows_written=out.rows_written, status=out.status, saved_seq=out.saved_seq)
     elif args.job == "refresh":
         if args.mode == "replace":
-            out = R.refresh_report_replace(spark, raw.read(), jobs, report, loaded_at, args.sources_tag,
+            out = R.refresh_report_replace(spark, raw.versions(), jobs, report, loaded_at, args.sources_tag,
                                            prune_dates=args.prune_dates)
         else:
-            out = R.refresh_report(spark, raw.read(), jobs, report, loaded_at, state=state, sources=args.sources_tag,
+            out = R.refresh_report(spark, raw.versions(), jobs, report, loaded_at, state=state, sources=args.sources_tag,
                                    read_hours=raw.read_hours)
         result.update(rows_written=out.rows_written, status=out.status, saved_seq=out.saved_seq)
     elif args.job == "rebuild":
-        result["rows"] = R.rebuild_report(raw.read(), jobs, report, loaded_at, args.sources_tag)
+        result["rows"] = R.rebuild_report(raw.versions(), jobs, report, loaded_at, args.sources_tag)
     elif args.job == "compact":
-        raw.compact(raw.read())
+        raw.compact()
     elif args.job == "report":
-        hourly_report(raw.read(), jobs, loaded_at, args.sources_tag).write.mode("errorifexists").partitionBy("dates").parquet(args.out)
+        hourly_report(raw.versions(), jobs, loaded_at, args.sources_tag).write.mode("errorifexists").partitionBy("dates").parquet(args.out)
     print(json.dumps(result, default=str))
     return result
 

@@ -2,16 +2,13 @@
 
 A bid is numeric when, spaces around it ignored, it is an optional sign, digits with an
 optional fraction and an optional exponent.  'NaN', 'n/a', '1,5', empty and other text
-are not numeric.  Numeric bids are summed exactly as decimals so that totals do not
-depend on the order in which partitions are combined.
+are not numeric.  Bids are doubles, so very large and very small ones count as given.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMERIC_BID_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
-# Exact type used to add bids up.
-BID_DECIMAL = "decimal(38,12)"
 
 
 def is_numeric_bid(bid: Column) -> Column:
@@ -20,10 +17,5 @@ def is_numeric_bid(bid: Column) -> Column:
 
 
 def bid_value(bid: Column) -> Column:
-    """The bid as an exact decimal, NULL when it is not numeric."""
-    return F.when(is_numeric_bid(bid), F.trim(bid).try_cast(BID_DECIMAL))
-
-
-def bid_double(bid: Column) -> Column:
     """The bid as a double, NULL when it is not numeric."""
     return F.when(is_numeric_bid(bid), F.trim(bid).try_cast("double"))

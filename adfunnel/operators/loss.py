@@ -4,11 +4,8 @@ A literal run at load time L reads raw rows with ts after the previous run's loa
 An event stored after a run whose load time L is already at or past its ts is skipped by
 every later run: it is lost when some run L satisfies ts <= L < stored_at.
 
-The raw table records arrival order (_ingest_seq), not arrival time, so the storage time
-of a row is estimated by the event clock: the latest ts among rows stored up to it.  The
-running maximum over _ingest_seq is computed as a distributed prefix scan: per bucket of
-sequence numbers the maximum, a prefix over the (few) buckets, then a running maximum
-inside each bucket.  Runs are the distinct load times of the report, cut to seconds.
+When a row was stored is known from the ingest's log, by its _ingest_seq; rows that the log
+misses are left out.  Runs are the distinct load times of the report, cut to seconds.
 The number of runs before a time x is read from a per-hour index spanning the runs
 (24 rows a day): runs before the hour plus runs earlier in the hour.
 """
@@ -22,21 +19,6 @@ from adfunnel import schemas as S
 from adfunnel.operators.joins import small_side_join
 from adfunnel.operators.keyed import latest_per_key
 
-# Sequence numbers per bucket of the prefix scan.
-SEQ_BUCKET = 1_000_000
-
-
-def storage_clock(raw: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
-    """Per _ingest_seq: stored_after, the latest event time among rows with that or a smaller sequence number."""
-    per_seq = raw.groupBy(S.SEQ).agg(F.max("ts").alias("_t")).withColumn("_b", F.floor(F.col(S.SEQ) / bucket))
-    per_bucket = per_seq.groupBy("_b").agg(F.max("_t").alias("_bt"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_b", F.max("_bt").over(before).alias("_before"))
-    upto = Window.partitionBy("_b").orderBy(S.SEQ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_seq.withColumn("_run", F.max("_t").over(upto))
-    clock = small_side_join(running, prefix, "_b", "left")
-    return clock.select(S.SEQ, F.greatest("_before", "_run").alias("stored_after"))
-
 
 def run_index(report: DataFrame) -> DataFrame:
     """Per hour spanned by the report's runs: runs before the hour and the sorted runs inside it."""
@@ -69,17 +51,17 @@ def _runs_before(rows: DataFrame, column: str, index: DataFrame, name: str) -> D
     return joined.withColumn(name, count.cast("bigint")).drop("_h", "_before", "_in_hour")
 
 
-def replace_mode_loss(raw: DataFrame, report: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
-    """Counted current events the literal rule skips, with their estimated storage time and the runs that passed them.
+def replace_mode_loss(raw: DataFrame, report: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Counted current events the literal rule skips, with their storage time and the runs that passed them.
 
-    runs_passed = runs with ts <= run < stored_after.  Before the first run's hour no run
-    precedes a time; after the last run's hour every run does.
+    `arrivals` has _ingest_seq and stored_at.  runs_passed = runs with ts <= run < stored_at.  Before the
+    first run's hour no run precedes a time; after the last run's hour every run does.
     """
     current = latest_per_key(raw, carry=["custom_track"]).where(F.col("custom_track").isin(*S.COUNTED_TRACKS))
-    clocked = current.join(storage_clock(raw, bucket), S.SEQ, "left")
+    stored = current.join(arrivals.select(S.SEQ, "stored_at"), S.SEQ)
     index = run_index(report)
-    at_ts = _runs_before(clocked, "ts", index, "_runs_before_ts")
-    at_store = _runs_before(at_ts, "stored_after", index, "_runs_before_store")
+    at_ts = _runs_before(stored, "ts", index, "_runs_before_ts")
+    at_store = _runs_before(at_ts, "stored_at", index, "_runs_before_store")
     passed = (F.col("_runs_before_store") - F.col("_runs_before_ts")).alias("runs_passed")
-    lost = at_store.select(*S.RAW_KEY, "custom_track", S.SEQ, "stored_after", passed)
+    lost = at_store.select(*S.RAW_KEY, "custom_track", S.SEQ, "stored_at", passed)
     return lost.where(F.col("runs_passed") > 0)

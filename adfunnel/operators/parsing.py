@@ -2,7 +2,7 @@
 
 A payload is usable when it is one complete JSON object.  Fields are read with a fixed
 28-field string schema: a JSON string gives its text, any other JSON value its JSON
-text (2.5 gives '2.5'), an absent member or JSON null gives NULL, unknown members are
+text (2.50 gives '2.50'), an absent member or JSON null gives NULL, unknown members are
 ignored.  Broken, truncated, empty and non-object payloads give 28 NULLs.
 """
 
@@ -21,16 +21,34 @@ REJECT_REASONS = [BAD_PAYLOAD, BAD_TIME, NO_JOB]
 ID_COLUMNS = ["partition", "offset"]
 
 
+STRICT = {"allowSingleQuotes": "false"}
+# A member whose value is a bare number: its name with the colon, then the number.
+BARE_NUMBER = r'([{,]\s*"(?:[^"\\]|\\.)*"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+
+
 def _is_object(text):
-    # json_object_keys is NULL unless the text parses as one JSON object.
-    return F.json_object_keys(text).isNotNull()
+    """True for one complete JSON object and nothing after it.
+
+    Spark's parser stops at the end of the first value.  Placed inside an object, followed by another
+    member, and alone inside an array, text that holds anything else breaks or gives other values.
+    """
+    member = F.from_json(F.concat(F.lit('{"m":'), text, F.lit(',"z":"1"}')), "m map<string,string>, z string", STRICT)
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT)
+    return member["m"].isNotNull() & (member["z"] == "1") & (F.size(alone) == 1)
+
+
+def _numbers_as_text(text):
+    """The JSON text with bare numbers in quotes, so that a field keeps a number as it was written."""
+    return F.when(text.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(text, BARE_NUMBER, r'$1"$2"')).otherwise(text)
 
 
 def decode_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Adds `_is_object` and one string column per event field; `keep` names the columns carried."""
     keep = messages.columns if keep is None else keep
     text = F.col("value").cast("string")
-    parsed = messages.select(*keep, _is_object(text).alias("_is_object"), F.from_json(text, S.EVENT_SCHEMA).alias("_event"))
+    # Generated columns keep later filters from repeating the parsing in their conditions.
+    both = F.struct(_is_object(text).alias("_is_object"), F.from_json(_numbers_as_text(text), S.EVENT_SCHEMA, STRICT).alias("_event"))
+    parsed = messages.select(*keep, F.inline(F.array(both)))
     fields = [F.when(F.col("_is_object"), F.col(f"_event.{f}")).alias(f) for f in S.EVENT_FIELDS]
     return parsed.select(*keep, F.coalesce(F.col("_is_object"), F.lit(False)).alias("_is_object"), *fields)
 

@@ -19,6 +19,6 @@ def run_pipeline(spark: SparkSession, messages: DataFrame, raw: RawTable, jobs:
     The refresh starts only after the ingest finished.  With `state`, the sequence mark is
     read from and saved to it after the report write; `saved_seq` overrides the mark.
     """
-    stream_ingest(messages, raw, checkpoint, rejects_path=rejects_path, available_now=True)
-    return refresh_report(spark, raw.read(), jobs, report, loaded_at, saved_seq=saved_seq, state=state, sources=sources,
+    stream_ingest(messages, raw, checkpoint, rejects_path=rejects_path, available_now=True, state=state)
+    return refresh_report(spark, raw.versions(), jobs, report, loaded_at, saved_seq=saved_seq, state=state, sources=sources,
                           read_hours=raw.read_hours)

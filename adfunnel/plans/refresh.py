@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from adfunnel import schemas as S
 from adfunnel.functions.keys import null_safe_equal
 from adfunnel.functions.time import event_hour, timestamp_literal, utc_date
-from adfunnel.operators.cursor import high_water_mark, slice_after, touched_hours
+from adfunnel.operators.cursor import high_water_mark, newer_rows, touched_hours
 from adfunnel.plans.report import hourly_report
 from adfunnel.sources.report_store import ReportTable, SeqState
 
@@ -104,7 +104,7 @@ def refresh_report_replace(spark: SparkSession, raw: DataFrame, jobs: DataFrame,
     """
     # Formatted by Spark in the session zone: a collected timestamp would take the Python process's zone.
     cursor_text = high_water_mark(report.read()).select(F.date_format("cursor", "yyyy-MM-dd HH:mm:ss")).first()[0]
-    sliced = slice_after(raw, cursor_text, prune_dates=prune_dates)
+    sliced = newer_rows(raw, cursor_text, prune_dates=prune_dates)
     if sliced.isEmpty():
         return RefreshResult(0, NO_NEW_DATA.format(cursor=cursor_text))
     result = report.upsert(hourly_report(sliced, jobs, loaded_at, sources))

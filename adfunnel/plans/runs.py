@@ -16,7 +16,7 @@ from adfunnel.operators import audits, cursor, enrich, funnel, keyed, loss, pars
 from adfunnel.plans import refresh as R
 from adfunnel.plans import report as P
 from adfunnel.session import configure, scratch_path
-from adfunnel.sources.messages import as_records, encode_events
+from adfunnel.sources.messages import as_records, encode_events, write_messages
 from adfunnel.sources.raw_store import RawTable
 from adfunnel.plans.pipeline import run_pipeline
 from adfunnel.sources.report_store import ReportTable, SeqState
@@ -28,7 +28,8 @@ from adfunnel.streaming import ingest as SI
 DEFAULT_LOADED_AT = "2026-06-20 00:00:00"
 # Cursor of `slice_after` when none is given.
 DEFAULT_SLICE_CURSOR = "2026-06-10 12:00:00"
-MESSAGES_FILE = "tracking_messages.parquet"
+# A pattern, because a stream source takes a single file only through one.
+MESSAGES = "tracking_messages[.]parquet"
 
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
@@ -51,7 +52,7 @@ def latest_per_key_by_create_time(spark, folder):
 
 
 def select_funnel_input(spark, folder):
-    return funnel.select_funnel_input(keyed.latest_per_key(_tables(spark, folder).tracking_events()))
+    return funnel.select_funnel_input(keyed.latest_per_key(_tables(spark, folder).tracking_events(), carry=funnel.FUNNEL_INPUT_COLUMNS))
 
 
 def filter_event_type(spark, folder):
@@ -190,7 +191,7 @@ def report_drift(spark, folder, loaded_at=DEFAULT_LOADED_AT):
 
 def replace_mode_loss(spark, folder):
     t = _tables(spark, folder)
-    return loss.replace_mode_loss(t.tracking_events(), t.funnel_report())
+    return loss.replace_mode_loss(t.tracking_events(), t.funnel_report(), t.tracking_arrivals())
 
 
 def approx_daily_users(spark, folder):
@@ -236,14 +237,22 @@ def stream_positions(spark, folder):
 
 
 def publish_events(spark, folder):
-    return encode_events(keyed.latest_per_key(_tables(spark, folder).tracking_events()))
+    """Write the message of every current raw row to a folder; the messages written, with their raw keys."""
+    path = scratch_path(spark, "messages")
+    write_messages(encode_events(keyed.latest_per_key(_tables(spark, folder).tracking_events())), path, "parquet")
+    return spark.read.parquet(path)
 
 
 # --- tables that these jobs write -------------------------------------------------------
 
+def raw_table(spark: SparkSession, name: str) -> RawTable:
+    """A new raw table under the checkpoint folder, in partitions of a day: these tables span two weeks."""
+    return RawTable(spark, scratch_path(spark, name), hour_partitions=False)
+
+
 def seeded_raw(spark: SparkSession, raw: DataFrame) -> RawTable:
     """A new raw table under the checkpoint folder holding the keyed state of `raw`."""
-    table = RawTable(spark, scratch_path(spark, "raw"))
+    table = raw_table(spark, "raw")
     table.compact(raw)
     return table
 
@@ -283,7 +292,8 @@ def refresh_report(spark, folder, saved_seq=None, loaded_at=DEFAULT_LOADED_AT):
     if saved_seq is None:
         saved_seq = raw.select(cursor.default_saved_seq(raw).alias("s")).first()[0]
     table = seeded_report(spark, t.funnel_report())
-    R.refresh_report(spark, raw, t.job_table(), table, loaded_at, saved_seq=saved_seq)
+    state = SeqState(spark, scratch_path(spark, "refresh-state"))
+    R.refresh_report(spark, raw, t.job_table(), table, loaded_at, saved_seq=saved_seq, state=state)
     return table.read()
 
 
@@ -318,17 +328,18 @@ def refresh_in_batches(spark, folder, k=4, loaded_at=DEFAULT_LOADED_AT):
     t = _tables(spark, folder)
     events = t.tracking_events()
     report = seeded_report(spark, t.funnel_report())
-    raw = RawTable(spark, scratch_path(spark, "raw-batches"))
+    raw = raw_table(spark, "raw-batches")
+    state = SeqState(spark, scratch_path(spark, "refresh-state"))
     for lo, hi in R.seq_ranges(events, k):
         raw.append(events.where((F.col(S.SEQ) > lo) & (F.col(S.SEQ) <= hi)))
-        R.refresh_report(spark, raw.read(), t.job_table(), report, loaded_at, saved_seq=lo)
+        R.refresh_report(spark, raw.versions(), t.job_table(), report, loaded_at, state=state, read_hours=raw.read_hours)
     return report.read()
 
 
 # --- streams ------------------------------------------------------------------------------
 
 def _message_stream(spark, folder, **options):
-    return SI.read_event_stream(spark, "parquet", folder, file_pattern=MESSAGES_FILE, **options)
+    return SI.read_event_stream(spark, "parquet", f"{folder.rstrip('/')}/{MESSAGES}", **options)
 
 
 def read_event_stream(spark, folder):
@@ -344,7 +355,7 @@ def read_event_stream(spark, folder):
 def stream_ingest(spark, folder):
     """Stream tracking_messages from the earliest record into a new keyed raw table."""
     _tables(spark, folder)
-    raw = RawTable(spark, scratch_path(spark, "raw-stream"))
+    raw = raw_table(spark, "raw-stream")
     SI.stream_ingest(_message_stream(spark, folder), raw, scratch_path(spark, "ingest-checkpoint"),
                      rejects_path=scratch_path(spark, "rejects"))
     return raw.read()
@@ -365,7 +376,7 @@ def ingest_and_refresh(spark, folder, loaded_at=DEFAULT_LOADED_AT):
 def stream_hourly_funnel(spark, folder):
     """Keep the hourly funnel current from the message stream; the funnel table after every message."""
     _tables(spark, folder)
-    raw = RawTable(spark, scratch_path(spark, "raw-funnel"))
+    raw = raw_table(spark, "raw-funnel")
     table = SF.FunnelTable(spark, scratch_path(spark, "funnel"))
     SF.stream_hourly_funnel(_message_stream(spark, folder), raw, table, scratch_path(spark, "funnel-checkpoint"))
     return table.read()
@@ -377,7 +388,7 @@ def replay_tracking(spark, folder, published_at=DEFAULT_LOADED_AT):
     current = keyed.latest_per_key(t.tracking_events())
     records_path = scratch_path(spark, "replay-records")
     as_records(encode_events(current, [S.SEQ]), S.SEQ, published_at).write.parquet(records_path)
-    raw = RawTable(spark, scratch_path(spark, "raw-replay"))
+    raw = raw_table(spark, "raw-replay")
     stream = SI.read_event_stream(spark, "parquet", records_path)
     SI.stream_ingest(stream, raw, scratch_path(spark, "replay-checkpoint"))
     return raw.read()

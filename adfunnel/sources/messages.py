@@ -39,11 +39,12 @@ def as_records(encoded: DataFrame, order: str, published_at, partition: int = 0)
 
 def write_messages(encoded: DataFrame, target: str, fmt: str = "text", **options: str) -> None:
     """Send messages to a Kafka topic (`fmt="kafka"`, pass `topic` and servers) or write them to a folder."""
-    values = encoded.select(F.col("value").cast("string").alias("value"))
     if fmt == "kafka":
+        values = encoded.select(F.col("value").cast("string").alias("value"))
         writer = values.write.format("kafka")
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.option("topic", target).save()
     else:
-        values.write.mode("errorifexists").format(fmt).save(target)
+        rows = encoded.select("value") if fmt == "text" else encoded
+        rows.write.mode("errorifexists").format(fmt).save(target)

@@ -1,17 +1,18 @@
-"""The raw event table: Parquet partitioned by event_date (and by default the UTC hour of ts), one current row per raw key.
-
-Writes merge a batch into the partitions it touches: those partitions are read,
-unioned with the batch, reduced to the latest row per key and written back with
-dynamic partition overwrite; other partitions are not read or written.  A raw key
-lives in exactly one (event_date, event_hour) partition, so a late event rewrites one
-hour of its day, not the whole day.  A batch's rows get _ingest_seq values above every
-stored value, in arrival order, so the last arrival wins and a refresh can find what
-arrived after a mark.
+"""The raw event table: append-only Parquet files, partitioned by the UTC date and hour of ts.
+
+A batch adds files and never changes stored ones, so a job that dies halfway loses nothing.
+Readers resolve the raw key: `read` gives one current row per key, `versions` every stored
+row for operators that take the keyed state themselves.  A raw key has one ts and so lives
+in one partition; `compact` drops replaced versions partition by partition.
+
+_ingest_seq of a stream record comes from its arrival alone (broker time, then stream
+partition, then offset), so the current rows do not depend on how a stream was cut into
+batches, and a batch written twice adds exact copies that change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
@@ -21,12 +22,21 @@ from adfunnel.session import scratch_path
 from adfunnel.sources.files import Mark, child_names, has_data_files, observed
 from adfunnel.sources.tables import conform, read_tracking
 
+DATE_PARTITION, HOUR_PARTITION = "ts_date", "ts_hour"
+# Milliseconds are counted from 2020-01-01; below them a number has ten bits for the stream partition and
+# thirteen for the offset, which tell apart the records of one millisecond.
+ARRIVAL_START_MS, PARTITION_BITS, OFFSET_BITS = 1_577_836_800_000, 10, 13
 
-def _empty_raw(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], S.RAW_SCHEMA)
 
+def arrival_seq() -> Column:
+    """_ingest_seq of a stream record: larger for a later timestamp, then partition, then offset."""
+    ms = F.coalesce(F.unix_millis("timestamp") - ARRIVAL_START_MS, F.lit(0))
+    place = F.pmod("partition", F.lit(1 << PARTITION_BITS)) * (1 << OFFSET_BITS) + F.pmod("offset", F.lit(1 << OFFSET_BITS))
+    return (ms * (1 << (PARTITION_BITS + OFFSET_BITS)) + place).cast("bigint")
 
-HOUR_PARTITION = "event_hour"
+
+def _empty_raw(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], S.RAW_SCHEMA)
 
 
 def write_partitioned(df: DataFrame, path: str, columns, mode: str = "dynamic") -> None:
@@ -40,16 +50,17 @@ def write_partitioned(df: DataFrame, path: str, columns, mode: str = "dynamic")
        .option("partitionOverwriteMode", mode).partitionBy(*columns).parquet(path))
 
 
-def stored_layout(spark: SparkSession, path: str) -> bool | None:
-    """Whether an existing table has hour partitions below event_date; None for a new or flat table."""
-    dates = [n for n in child_names(spark, path) if n.startswith("event_date=")]
-    if not dates:
-        return None
-    return any(n.startswith(f"{HOUR_PARTITION}=") for n in child_names(spark, f"{path.rstrip('/')}/{dates[0]}"))
+def stored_layout(spark: SparkSession, path: str) -> list[str]:
+    """Partition columns of an existing table, outermost first; none for a new or flat table."""
+    found = []
+    while inner := [n for n in child_names(spark, path) if "=" in n]:
+        found.append(inner[0].partition("=")[0])
+        path = f"{path.rstrip('/')}/{inner[0]}"
+    return found
 
 
 class RawTable:
-    """A raw event table at `path`; `hour_partitions` adds the UTC hour of ts below event_date.
+    """A raw event table at `path`; `hour_partitions` adds the UTC hour of ts below its date.
 
     An existing table keeps the layout it has; `hour_partitions` applies to new tables.
     """
@@ -57,34 +68,40 @@ class RawTable:
     def __init__(self, spark: SparkSession, path: str, hour_partitions: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
-        found = stored_layout(spark, self.path)
-        hourly = hour_partitions if found is None else found
-        self.partitions = ["event_date", HOUR_PARTITION] if hourly else ["event_date"]
+        new = [DATE_PARTITION, HOUR_PARTITION] if hour_partitions else [DATE_PARTITION]
+        self.partitions = stored_layout(spark, self.path) or new
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if HOUR_PARTITION in self.partitions:
-            return rows.withColumn(HOUR_PARTITION, event_hour(F.col("ts")))
-        return rows
-
-    def read_hours(self, hours) -> DataFrame:
-        """Stored rows whose UTC hour of ts is among the hours of `hours` ((date, hour) pairs), pruned by partition.
-
-        Only the hour of day prunes: stored event dates need not be the date of ts.
-        """
-        if not self.exists():
-            return _empty_raw(self.spark)
-        frame = self.spark.read.parquet(self.path)
-        if HOUR_PARTITION in frame.columns:
-            frame = frame.where(F.col(HOUR_PARTITION).isin(sorted({int(h) for _, h in hours})))
-        return conform(frame, S.RAW_SCHEMA)
+        derived = {DATE_PARTITION: utc_date(F.col("ts")), HOUR_PARTITION: event_hour(F.col("ts"))}
+        return rows.withColumns({name: value for name, value in derived.items() if name in self.partitions})
 
     def exists(self) -> bool:
         return has_data_files(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All stored rows with the 30 raw columns; an absent table reads as empty."""
+    def versions(self) -> DataFrame:
+        """All stored rows with the 30 raw columns, replaced versions too; an absent table reads as empty."""
         return read_tracking(self.spark, self.path) if self.exists() else _empty_raw(self.spark)
 
+    def read(self) -> DataFrame:
+        """The current row of each raw key."""
+        return latest_per_key(self.versions())
+
+    def read_hours(self, hours) -> DataFrame:
+        """Stored rows of the partitions that hold the given UTC (date, hour) pairs of ts, replaced versions too."""
+        if not self.exists() or not hours:
+            return _empty_raw(self.spark)
+        frame, by_date, wanted = self.spark.read.parquet(self.path), {}, None
+        if DATE_PARTITION in self.partitions:
+            for day, hour in hours:
+                by_date.setdefault(day, set()).add(int(hour))
+            for day, some in sorted(by_date.items()):
+                term = F.col(DATE_PARTITION) == F.lit(day)
+                if HOUR_PARTITION in self.partitions:
+                    term = term & F.col(HOUR_PARTITION).isin(sorted(some))
+                wanted = term if wanted is None else wanted | term
+            frame = frame.where(wanted)
+        return conform(frame, S.RAW_SCHEMA)
+
     def max_seq(self) -> int:
         """Largest _ingest_seq handed out, 0 for an empty table.
 
@@ -94,7 +111,7 @@ class RawTable:
         mark = Mark(self.spark, self.path, "seq_mark")
         value = mark.read()
         if value is None and self.exists():
-            value = self.read().agg(F.max(S.SEQ)).first()[0]
+            value = self.versions().agg(F.max(S.SEQ)).first()[0]
             mark.save(value)
         return int(value) if value is not None else 0
 
@@ -116,94 +133,40 @@ class RawTable:
         rows.hint("rebalance", *self.partitions).write.mode("append").partitionBy(*self.partitions).parquet(self.path)
         self._advance(observation)
 
-    def compact(self, source: DataFrame) -> None:
-        """Rewrite every event_date partition of `source` to its keyed state (the latest row per key)."""
+    def compact(self, source: DataFrame | None = None) -> None:
+        """Write the keyed state of `source` over its partitions; without a source, that of the table itself.
+
+        The table's own state is staged before it replaces anything.  No ingest may run meanwhile.
+        """
         self.max_seq()
-        state, observation = self._observed(latest_per_key(conform(source, S.RAW_SCHEMA)), "compact")
+        state = latest_per_key(conform(self.versions() if source is None else source, S.RAW_SCHEMA))
+        if source is None:
+            staged_path = scratch_path(self.spark, "raw-compacted")
+            state.write.parquet(staged_path)
+            state = read_tracking(self.spark, staged_path)
+        state, observation = self._observed(state, "compact")
         write_partitioned(self._laid_out(state), self.path, self.partitions, "dynamic")
         self._advance(observation)
 
     def merge(self, batch: DataFrame, arrival: list[str] | None = None) -> list[tuple]:
-        """Merge parsed, valid messages into the table; the last arrival per raw key wins.
+        """Add parsed, valid messages; the last arrival per raw key is its current row.
 
-        `batch` holds the 29 stored columns plus the `arrival` columns (default
-        timestamp, partition, offset) that order it.  Returns the distinct UTC
-        (date, hour) pairs of the batch's event times: the hours the merge touched.
+        `batch` holds the 29 stored columns plus the `arrival` columns that order it.  Stream records
+        (timestamp, partition, offset) are numbered by their arrival; rows in any other order are numbered
+        along a distributed sort, above every stored number.  Returns the distinct UTC (date, hour) pairs of
+        the batch's event times.  `batch` is read twice: persist it if it is costly.
         """
         arrival = list(arrival or S.ARRIVAL_ORDER)
-        if arrival == S.ARRIVAL_ORDER:
-            return self._merge_records(batch)
-        return self._merge_ordered(batch, arrival)
-
-    def _merge_records(self, batch: DataFrame) -> list[tuple]:
-        """Merge stream records: sequence numbers follow the broker timestamp, ties break on partition and offset.
-
-        _ingest_seq = base + microseconds since the batch's first timestamp, so it never
-        decreases along arrival order and is the same on every task retry; no sort and no
-        staging are needed.  Rows of one key with equal numbers are ordered by partition,
-        then offset, inside the same aggregate that picks the winner.
-        """
-        base = self.max_seq() + 1
-        rows = self._laid_out(batch.select(*S.ARRIVAL_ORDER, *S.TRACKING_COLUMNS))
-        micros = F.unix_micros(F.col("timestamp"))
-        summary = rows.groupBy(*self.partitions, utc_date(F.col("ts")).alias("_d"), event_hour(F.col("ts")).alias("_h")).agg(
-            F.min(micros).alias("_lo"), F.max(micros).alias("_hi")).collect()
-        if not summary:
+        found = batch.select(utc_date(F.col("ts")).alias("dates"), event_hour(F.col("ts")).alias("hours")).distinct()
+        hours = sorted(tuple(row) for row in found.collect())
+        if not hours:
             return []
-        spans = [r["_lo"] for r in summary if r["_lo"] is not None]
-        first = min(spans) if spans else 0
-        last = max([r["_hi"] for r in summary if r["_hi"] is not None] or [first])
-        touched = sorted({tuple(r[c] for c in self.partitions) for r in summary})
-        hours = sorted({(r["_d"], r["_h"]) for r in summary})
-        # Numbers are handed out before the write: a failed merge leaves a gap, never a reuse.
-        mark = Mark(self.spark, self.path, "seq_mark")
-        mark.save(max(mark.read() or 0, base + last - first))
-        stamped = rows.withColumn(S.SEQ, F.lit(base) + F.coalesce(micros, F.lit(first)) - F.lit(first))
-        existing = self._partitions_of(touched).withColumns(
-            {"partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("bigint")})
-        columns = [*S.RAW_COLUMNS, "partition", "offset"]
-        union = existing.select(*columns).unionByName(stamped.select(*columns))
-        merged = latest_per_key(union, tiebreak=["partition", "offset"])
-        write_partitioned(self._laid_out(merged), self.path, self.partitions, "dynamic")
-        return hours
-
-    def _merge_ordered(self, batch: DataFrame, arrival: list[str]) -> list[tuple]:
-        """Merge rows ordered by arbitrary `arrival` columns: number them along a distributed sort."""
-        staged_path = scratch_path(self.spark, "raw-batch")
-        base = self.max_seq()
-        # Stamp sequence numbers in arrival order: a global sort (range-partitioned, no
-        # single task) followed by ids that rise with the sort order.
-        ordered = batch.select(*arrival, *S.TRACKING_COLUMNS).orderBy(*arrival)
-        stamped = ordered.withColumn(S.SEQ, F.monotonically_increasing_id() + F.lit(base + 1))
-        # Stage the stamped batch so that a retried task sees the same numbers.
-        stamped, observation = self._observed(stamped.select(*S.RAW_COLUMNS), "batch")
-        stamped.write.mode("errorifexists").parquet(staged_path)
-        staged = self._laid_out(read_tracking(self.spark, staged_path))
-        hour_of = [utc_date(F.col("ts")).alias("_d"), event_hour(F.col("ts")).alias("_h")]
-        found = staged.select(*self.partitions, *hour_of).distinct().collect()
-        touched = sorted({tuple(r[c] for c in self.partitions) for r in found})
-        hours = sorted({(r["_d"], r["_h"]) for r in found})
-        if not touched:
-            return []
-        # The numbers are taken once staged: a failed merge leaves a gap, never a reuse.
-        self._advance(observation)
-        existing = self._partitions_of(touched)
-        merged = latest_per_key(existing.unionByName(staged.select(*S.RAW_COLUMNS)))
-        write_partitioned(self._laid_out(merged), self.path, self.partitions, "dynamic")
+        if arrival == S.ARRIVAL_ORDER:
+            rows = batch.withColumn(S.SEQ, arrival_seq())
+        else:
+            rows = batch.orderBy(*arrival).withColumn(S.SEQ, F.monotonically_increasing_id() + F.lit(self.max_seq() + 1))
+            staged_path = scratch_path(self.spark, "raw-batch")
+            rows.select(*S.RAW_COLUMNS).write.parquet(staged_path)
+            rows = read_tracking(self.spark, staged_path)
+        self.append(rows)
         return hours
-
-    def _partitions_of(self, touched: list[tuple]) -> DataFrame:
-        """Stored rows of the given partitions (event_date, or event_date and hour), pruned by partition."""
-        if not self.exists():
-            return _empty_raw(self.spark)
-        frame = self.spark.read.parquet(self.path)
-        by_date: dict = {}
-        for values in touched:
-            by_date.setdefault(values[0], set()).update(values[1:])
-        conditions = None
-        for day, hours in by_date.items():
-            term = F.col("event_date") == F.lit(day)
-            if HOUR_PARTITION in self.partitions and HOUR_PARTITION in frame.columns:
-                term = term & F.col(HOUR_PARTITION).isin(sorted(hours))
-            conditions = term if conditions is None else conditions | term
-        return conform(frame.where(conditions), S.RAW_SCHEMA)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfunnel import schemas as S
+from adfunnel.sources.files import path_exists
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -70,23 +71,33 @@ class TableFolder:
     def job_table(self) -> DataFrame:
         return read_jobs(self.spark, self.path("job_table"))
 
+    def tracking_arrivals(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("tracking_arrivals"))
+
     def funnel_report(self) -> DataFrame:
         return read_report(self.spark, self.path("funnel_report"))
 
 
+# Partition columns of the raw table, derived from ts and so the same for all versions of a raw key.
+RAW_PARTITIONS = "ts_date, ts_hour"
+
+
 def ensure_tables(spark: SparkSession, raw_path: str, report_path: str, jobs_path: str | None = None,
                   prefix: str = "") -> None:
     """Declare the raw, report and (optionally) dimension tables in the session catalog over their folders.
 
-    The raw table is partitioned by event_date and the report by dates; a new table
-    reads as empty with its schema.
+    The raw table is partitioned by the UTC date and hour of ts and the report by dates; a new table
+    reads as empty with its schema.  Call it again after a write that adds partitions: it registers them.
     """
     def declare(name, schema, path, partition):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        columns += ", ts_date date, ts_hour int" if partition == RAW_PARTITIONS else ""
         part = f" PARTITIONED BY ({partition})" if partition else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({columns}) USING parquet{part} LOCATION '{path}'")
+        if partition and path_exists(spark, path):
+            spark.sql(f"ALTER TABLE {prefix}{name} RECOVER PARTITIONS")
 
-    declare("tracking_events", S.RAW_SCHEMA, raw_path, "event_date")
+    declare("tracking_events", S.RAW_SCHEMA, raw_path, RAW_PARTITIONS)
     declare("funnel_report", S.REPORT_SCHEMA, report_path, "dates")
     if jobs_path:
         declare("job_table", S.JOB_SCHEMA, jobs_path, None)

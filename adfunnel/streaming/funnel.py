@@ -74,8 +74,11 @@ class FunnelBatch:
         self.funnel = funnel
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        valid = classify(batch, S.ARRIVAL_ORDER).where(F.col("_reject").isNull()).select(*S.ARRIVAL_ORDER, *S.TRACKING_COLUMNS)
-        touched = self.raw.merge(valid)
+        valid = classify(batch, S.ARRIVAL_ORDER).where(F.col("_reject").isNull()).select(*S.ARRIVAL_ORDER, *S.TRACKING_COLUMNS).persist()
+        try:
+            touched = self.raw.merge(valid)
+        finally:
+            valid.unpersist()
         if not touched:
             return
         fresh = hourly_funnel(funnel_rows(rows_of_hours(self.raw.read_hours(touched), touched)))

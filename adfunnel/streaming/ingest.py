@@ -2,8 +2,8 @@
 
 The source delivers records with partition, offset, timestamp and value (the layout of
 a Kafka topic).  Each micro-batch is classified once: rejected messages are counted by
-reason into a rejects table, valid ones are merged into the raw table by raw key with
-the last arrival winning.  Offsets live in the checkpoint; a batch replayed after a
+reason into a rejects table, valid ones are added to the raw table, where the last
+arrival per raw key is the current row.  Offsets live in the checkpoint; a batch replayed after a
 failure merges the same messages again, which leaves the same rows.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
 from adfunnel.operators.parsing import REJECT_REASONS, classify
-from adfunnel.sources.raw_store import RawTable
+from adfunnel.sources.raw_store import RawTable, arrival_seq
 
 KAFKA_COLUMNS = ["partition", "offset", "timestamp", "value"]
 
@@ -50,11 +50,18 @@ class IngestBatch:
     replayed after a failure replaces its own counts instead of adding them again.
     """
 
-    def __init__(self, raw: RawTable, rejects_path: str | None = None, stream: str = "ingest"):
+    def __init__(self, raw: RawTable, rejects_path: str | None = None, stream: str = "ingest", state=None):
+        self.state = state
         self.raw = raw
         self.rejects_path = rejects_path
         self.stream = stream
 
+    def _reopen(self, valid: DataFrame) -> None:
+        """Lower the saved refresh mark below a batch that was served late, before its rows are stored."""
+        mark, first = self.state.read(), valid.agg(F.min(arrival_seq())).first()[0]
+        if mark is not None and first is not None and first <= mark:
+            self.state.save(first - 1)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch, S.ARRIVAL_ORDER).persist()
         try:
@@ -65,20 +72,25 @@ class IngestBatch:
                 (tagged.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                        .partitionBy("stream", "batch_id").parquet(self.rejects_path))
             valid = classified.where(F.col("_reject").isNull()).select(*S.ARRIVAL_ORDER, *S.TRACKING_COLUMNS)
+            if self.state is not None:
+                self._reopen(valid)
             self.raw.merge(valid)
         finally:
             classified.unpersist()
 
 
 def stream_ingest(messages: DataFrame, raw: RawTable, checkpoint: str, rejects_path: str | None = None,
-                  available_now: bool = True, processing_time: str | None = None):
+                  available_now: bool = True, processing_time: str | None = None, state=None):
     """Start the ingest query; with `available_now` it drains what is there and stops.
 
+    `state` is the mark of a report refreshed from this table: a batch served late lowers it, so that
+    the next refresh finds its hours.
+
     Returns the StreamingQuery (already finished for a bounded run).
     """
     # Reject counts are keyed by the checkpoint, which names the stream across restarts.
     tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
-    writer = messages.writeStream.foreachBatch(IngestBatch(raw, rejects_path, tag)).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(IngestBatch(raw, rejects_path, tag, state)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -24,13 +24,17 @@ def report_rows(spark, run_minutes):
     return spark.createDataFrame(rows, S.REPORT_SCHEMA)
 
 
-def brute(rows, run_minutes):
+def stored(spark, minutes):
+    base = dt.datetime(2026, 6, 1)
+    rows = [(seq, base + dt.timedelta(minutes=m)) for seq, m in minutes.items()]
+    return spark.createDataFrame(rows, f"{S.SEQ} bigint, stored_at timestamp")
+
+
+def brute(rows, run_minutes, minutes):
     lost = {}
-    clock = None
-    for seq, minute, job, track in sorted(rows):
-        clock = minute if clock is None else max(clock, minute)
-        if track in S.COUNTED_TRACKS:
-            n = sum(1 for r in run_minutes if minute <= r < clock)
+    for seq, minute, job, track in rows:
+        if track in S.COUNTED_TRACKS and seq in minutes:
+            n = sum(1 for r in run_minutes if minute <= r < minutes[seq])
             if n:
                 lost[(seq, job)] = n
     return lost
@@ -40,13 +44,15 @@ def test_matches_brute_force(spark):
     # seq, minute of the day, job, type; seq 4 and 7 arrive late, seq 6 is not counted.
     rows = [(1, 5, "J1", "click"), (2, 20, "J1", "click"), (3, 61, "J2", "conversion"), (4, 10, "J1", "click"),
             (5, 130, "J3", "qualified"), (6, 15, "J3", "view"), (7, 50, "J2", "click"), (8, 200, "J1", "click"),
-            (9, 199, "J4", "unqualified")]
+            (9, 199, "J4", "unqualified"), (10, 100_000, "J5", "click"), (11, 201, "J1", "click")]
+    # Seq 10 is dated far ahead, seq 9 is missing from the log.
+    minutes = {1: 6, 2: 21, 3: 61, 4: 62, 5: 131, 6: 132, 7: 133, 8: 201, 10: 202, 11: 203}
     runs = [0, 30, 60, 90, 120, 180]
-    got = replace_mode_loss(raw_rows(spark, rows), report_rows(spark, runs), bucket=3).collect()
-    assert {(r[S.SEQ], r.job_id): r.runs_passed for r in got} == brute(rows, runs)
+    got = replace_mode_loss(raw_rows(spark, rows), report_rows(spark, runs), stored(spark, minutes)).collect()
+    assert {(r[S.SEQ], r.job_id): r.runs_passed for r in got} == brute(rows, runs, minutes)
 
 
 def test_no_runs_no_loss(spark):
     rows = [(1, 5, "J1", "click"), (2, 1, "J1", "click")]
     empty = spark.createDataFrame([], S.REPORT_SCHEMA)
-    assert replace_mode_loss(raw_rows(spark, rows), empty).count() == 0
+    assert replace_mode_loss(raw_rows(spark, rows), empty, stored(spark, {1: 5, 2: 6})).count() == 0

@@ -16,7 +16,7 @@ def test_declared_tables_read_empty_with_their_schema(spark):
     raw, report = scratch_path(spark, "decl-raw"), scratch_path(spark, "decl-report")
     ensure_tables(spark, raw, report, prefix="t_")
     assert spark.table("t_tracking_events").count() == 0
-    assert sorted(f.name for f in spark.table("t_tracking_events").schema) == sorted(S.RAW_COLUMNS)
+    assert sorted(f.name for f in spark.table("t_tracking_events").schema) == sorted([*S.RAW_COLUMNS, "ts_date", "ts_hour"])
     assert sorted(f.name for f in spark.table("t_funnel_report").schema) == sorted(S.STORED_REPORT_COLUMNS)
 
 
@@ -57,7 +57,7 @@ def test_raw_table_keeps_its_layout(spark, small_dir):
     raw = read_tracking(spark, table_path(small_dir, "tracking_events"))
     RawTable(spark, path, hour_partitions=False).compact(raw)
     reopened = RawTable(spark, path)
-    assert reopened.partitions == ["event_date"]
+    assert reopened.partitions == ["ts_date"]
     reopened.append(raw.limit(5))
     assert reopened.read().count() > 0
 
