@@ -6,6 +6,9 @@
   rebuild   rebuild the whole report from the raw table
   compact   rewrite the raw table to one row per key
   report    write the hourly report of the raw table to a folder
+
+`refresh --stores` takes --raw, --jobs and --report as JSON settings of any Spark source, for example
+'{"format": "jdbc", "options": {"url": "jdbc:mysql://db/report", "dbtable": "events"}}'.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from adfunnel.plans.report import hourly_report
 from adfunnel.session import build_session
 from adfunnel.sources.raw_store import RawTable
 from adfunnel.sources.report_store import ReportTable, SeqState
+from adfunnel.sources.stores import Store, StoredReport
 from adfunnel.sources.tables import read_jobs
 from adfunnel.streaming.ingest import read_event_stream, stream_ingest
 
@@ -55,10 +59,20 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--out", help="output folder of the report job")
     parser.add_argument("--prune-dates", action="store_true",
                         help="replace mode: skip raw date partitions before the cursor's date (tables this ingest wrote)")
+    parser.add_argument("--stores", action="store_true", help="refresh: tables are named by JSON settings, not folders")
     args = parser.parse_args(argv)
 
     spark = build_session()
     loaded_at = args.loaded_at or _now()
+    if args.stores:
+        if args.job != "refresh" or args.mode != "recompute" or not (args.jobs and args.report and args.state):
+            parser.error("--stores needs refresh in recompute mode, with --jobs, --report and --state")
+        raw, jobs, report = (Store(**json.loads(text)) for text in (args.raw, args.jobs, args.report))
+        out = R.refresh_report(spark, raw.read(spark, S.RAW_SCHEMA), jobs.read(spark, S.JOB_SCHEMA), StoredReport(spark, report), loaded_at,
+                               state=SeqState(spark, args.state), sources=args.sources_tag)
+        result = {"job": args.job, "rows_written": out.rows_written, "status": out.status, "saved_seq": out.saved_seq}
+        print(json.dumps(result))
+        return result
     raw = RawTable(spark, args.raw)
     result: dict = {"job": args.job}
     if args.job in ("refresh", "pipeline", "rebuild", "report") and not args.jobs:

@@ -122,3 +122,20 @@ def merge_funnel_metrics(clicks: DataFrame, conversions: DataFrame, qualified: D
         F.max("qualified").cast("bigint").alias("qualified"),
         F.max("unqualified").cast("bigint").alias("unqualified"),
     )
+
+
+def campaign_performance(funnel: DataFrame) -> DataFrame:
+    """Daily cost and conversion figures per campaign and publisher, with subtotals per campaign and per day.
+
+    `level` tells the rows apart: 'publisher', 'campaign' or 'day'.  A ratio is NULL when its divisor is 0.
+    """
+    ids = ["date", "campaign_id", "publisher_id"]
+    level = F.when(F.grouping("campaign_id") == 1, "day").when(F.grouping("publisher_id") == 1, "campaign").otherwise("publisher")
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("clicks", "conversions", "qualified", "unqualified")]
+    totals = funnel.groupingSets([ids, ids[:2], ids[:1]], *ids).agg(level.alias("level"), *counts, F.coalesce(F.sum("spend_hour"), F.lit(0.0)).alias("spend"))
+    return totals.select(
+        "level", F.col("date").alias("dates"), "campaign_id", "publisher_id", "clicks", "conversions", "qualified", "unqualified", "spend",
+        F.try_divide("spend", "clicks").alias("cost_per_click"),
+        F.try_divide("spend", "conversions").alias("cost_per_conversion"),
+        F.try_divide("conversions", "clicks").alias("conversion_rate"),
+    )

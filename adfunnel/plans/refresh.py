@@ -23,7 +23,10 @@ from adfunnel import schemas as S
 from adfunnel.functions.keys import null_safe_equal
 from adfunnel.functions.time import event_hour, timestamp_literal, utc_date
 from adfunnel.operators.cursor import high_water_mark, newer_rows, touched_hours
+from adfunnel.operators.enrich import enrich_with_company
+from adfunnel.operators.joins import small_side_join
 from adfunnel.plans.report import hourly_report
+from adfunnel.session import scratch_path
 from adfunnel.sources.report_store import ReportTable, SeqState
 
 # Status lines of a literal refresh run.
@@ -111,6 +114,30 @@ def refresh_report_replace(spark: SparkSession, raw: DataFrame, jobs: DataFrame,
     return RefreshResult(result.rows_written, IMPORTED)
 
 
+def changed_jobs(report: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Jobs of the report whose companies there differ from those the dimension gives them now."""
+    stored = report.select("job_id", "company_id").distinct()
+    now = enrich_with_company(stored.select("job_id").distinct(), jobs)
+    sides = stored.withColumn("side", F.lit(1)).unionByName(now.withColumn("side", F.lit(2)))
+    return sides.groupBy("job_id", "company_id").agg(F.sum("side").alias("sides")).where("sides <> 3").select("job_id").distinct()
+
+
+def refresh_changed_jobs(spark: SparkSession, raw: DataFrame, jobs: DataFrame, report: ReportTable, loaded_at,
+                         sources: str = S.DEFAULT_SOURCE) -> RefreshResult:
+    """After jobs changed companies in the dimension, recompute these jobs' report rows and no others."""
+    path = scratch_path(spark, "changed-jobs")
+    changed_jobs(report.read(), jobs).write.parquet(path)
+    changed = spark.read.schema("job_id string").parquet(path)
+    fresh = hourly_report(small_side_join(raw, changed, "job_id", "left_semi"), jobs, loaded_at, sources)
+    return RefreshResult(report.replace_jobs(changed, fresh).rows_written, IMPORTED)
+
+
+def preview_replace(raw: DataFrame, jobs: DataFrame, report: DataFrame, loaded_at, rows: int = 20) -> DataFrame:
+    """Up to `rows` whole rows that a literal refresh would write now."""
+    sliced = newer_rows(raw, high_water_mark(report).scalar())
+    return hourly_report(sliced, jobs, loaded_at).limit(rows)
+
+
 def rebuild_report(raw: DataFrame, jobs: DataFrame, report: ReportTable, loaded_at, sources: str = S.DEFAULT_SOURCE) -> int:
     """Full rebuild from all raw events: every old row is gone, ids are new. Returns the row count."""
     staged = report.stage_new_rows(hourly_report(raw, jobs, loaded_at, sources))

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
-from adfunnel.operators import audits, cursor, enrich, funnel, keyed, loss, parsing, sketches
+from adfunnel.operators import audits, cursor, enrich, freshness, funnel, keyed, loss, parsing, sketches, visitors
 from adfunnel.plans import refresh as R
 from adfunnel.plans import report as P
 from adfunnel.session import configure, scratch_path
 from adfunnel.sources.messages import as_records, encode_events, write_messages
-from adfunnel.sources.raw_store import RawTable
+from adfunnel.sources.raw_store import RawTable, write_partitioned
 from adfunnel.plans.pipeline import run_pipeline
 from adfunnel.sources.report_store import ReportTable, SeqState
+from adfunnel.sources.sql_script import mysql_upsert_statements
 from adfunnel.sources.tables import TableFolder
+from adfunnel.sources.tables import read_tracking as read_tracking_table
 from adfunnel.streaming import funnel as SF
 from adfunnel.streaming import ingest as SI
 
@@ -202,6 +204,33 @@ def bid_quantiles_daily(spark, folder):
     return sketches.bid_quantiles_daily(_tables(spark, folder).tracking_events())
 
 
+def visitor_sessions(spark, folder, gap_minutes=30):
+    return visitors.visitor_sessions(_tables(spark, folder).tracking_events(), gap_minutes)
+
+
+def channel_attribution(spark, folder):
+    return visitors.channel_attribution(_tables(spark, folder).tracking_events())
+
+
+def campaign_performance(spark, folder):
+    return funnel.campaign_performance(hourly_funnel(spark, folder))
+
+
+def report_freshness(spark, folder):
+    t = _tables(spark, folder)
+    return freshness.report_freshness(t.tracking_events(), t.tracking_arrivals(), t.funnel_report())
+
+
+def refresh_cost_profile(spark, folder):
+    t = _tables(spark, folder)
+    return freshness.refresh_cost_profile(t.tracking_events(), t.tracking_arrivals())
+
+
+def run_preview(spark, folder, loaded_at=DEFAULT_LOADED_AT):
+    t = _tables(spark, folder)
+    return R.preview_replace(t.tracking_events(), t.job_table(), t.funnel_report(), loaded_at)
+
+
 # --- messages ---------------------------------------------------------------------------
 
 def parse_events(spark, folder):
@@ -315,6 +344,20 @@ def run_summary(spark, folder, loaded_at=DEFAULT_LOADED_AT):
     return spark.createDataFrame([(result.rows_written, result.status)], "rows_written bigint, status string")
 
 
+def anonymise_inactive_visitors(spark, folder, days=7):
+    """Write tracking_events to a new table by event_date, without the identifiers of visitors long gone."""
+    path = scratch_path(spark, "raw-anonymised")
+    write_partitioned(visitors.anonymise_inactive_visitors(_tables(spark, folder).tracking_events(), days), path, "event_date", "static")
+    return read_tracking_table(spark, path)
+
+
+def mysql_upsert_script(spark, folder, loaded_at=DEFAULT_LOADED_AT):
+    """Write the hourly report as text files of MySQL statements; the statements written."""
+    path = scratch_path(spark, "report-script")
+    mysql_upsert_statements(hourly_report(spark, folder, loaded_at)).write.text(path)
+    return spark.read.text(path).withColumnRenamed("value", "statement")
+
+
 def rebuild_report(spark, folder, loaded_at=DEFAULT_LOADED_AT):
     """Full rebuild of the report from all raw events; no old row survives."""
     t = _tables(spark, folder)

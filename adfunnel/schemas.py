@@ -36,6 +36,9 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
+# When ingest stored each raw row.
+ARRIVAL_SCHEMA = T.StructType([T.StructField(SEQ, T.LongType(), True), T.StructField("stored_at", T.TimestampType(), True)])
+
 JOB_COLUMNS = ["group_id", "job_id", "campaign_id", "company_id"]
 JOB_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in JOB_COLUMNS])
 

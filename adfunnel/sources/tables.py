@@ -72,7 +72,7 @@ class TableFolder:
         return read_jobs(self.spark, self.path("job_table"))
 
     def tracking_arrivals(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("tracking_arrivals"))
+        return conform(self.spark.read.parquet(self.path("tracking_arrivals")), S.ARRIVAL_SCHEMA)
 
     def funnel_report(self) -> DataFrame:
         return read_report(self.spark, self.path("funnel_report"))

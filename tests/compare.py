@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["tracking_messages", "tracking_events", "job_table", "funnel_report"]
+TABLES = ["tracking_messages", "tracking_events", "job_table", "funnel_report", "tracking_arrivals"]
 
 
 def duck(folder: str, sql: str):
