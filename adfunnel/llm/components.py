@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from adfunnel.llm.tables import staged
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """True if every node has one root and no root is a node: each component is a star then."""
+    ends = edges.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("root").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where(F.col("up") + F.col("down") > 1).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,9 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(),
         "edges",
     )
-    before = None
-    while (now := _state(found)) != before:
-        before = now
+    while not _settled(found):
         both = found.unionByName(found.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("low"))
         large = (
