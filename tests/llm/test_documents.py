@@ -10,9 +10,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from adfunnel.llm.attention import log_chances, start
 from adfunnel.llm.decontaminate import find_contamination
 from adfunnel.llm.packing import optimal_boundaries, pack, word_count
-from adfunnel.llm.scoring import score_documents
+from adfunnel.llm.scoring import repeats, score_documents
 from adfunnel.llm.search import search
 from adfunnel.llm.sharding import assign_shards
 from adfunnel.llm.simhash import near_duplicates
@@ -159,6 +160,20 @@ def test_unigram_baseline_and_model(docs):
         assert row.base_score == pytest.approx(base, rel=1e-6) and row.score < 0
 
 
+def test_earlier_words_count_within_their_text():
+    assert repeats([[b"a", b"b", b"a", b"a"], [], [b"a"]]).tolist() == [0, 0, 1, 2, 0, 0, 0, 0]
+
+
+def test_model_gives_chances():
+    """All symbols' chances at a position add up to one, and those that begin words to the chance of a beginning."""
+    shares, opening = np.array([0.5, 0.3, 0.2]), np.array([1.0, 0.0, 0.5])
+    model = start(3, shares)
+    found = [log_chances(model, np.array([1] * 40 + [last]), np.array([41]), opening) for last in range(3)]
+    chances = np.exp([own[-1] for own, _ in found])
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
+    assert np.exp(found[0][1][-1]) == pytest.approx(chances @ opening, abs=1e-5)
+
+
 def test_empty_tables(empty):
     assert near_duplicates(empty).count() == 0
     assert assign_shards(empty, 100).count() == 0
