@@ -51,23 +51,25 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.join(out, "source").select("source", "target", (F.col("links") / F.col("out")).alias("weight"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, rounds: int = 50) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Columns (kind, host, score): personalised PageRank for each kind of seed.
 
-    `edges` has (kind, source, target, weight), `seeds` (kind, host, mass). Iterates until no more than
-    `tolerance` of mass moves; what a host without links holds returns to no one.
+    `edges` has (kind, source, target, weight), `seeds` (kind, host, mass). What a host without links holds
+    returns to no one. Scores only rise from one round to the next; the last round is the one in which no host
+    gains more than `tolerance` of its own score. Hosts reached for the first time gain all of theirs, so every
+    host that links connect to a seed is scored, however small the seeds' masses are.
     """
     restart = seeds.select("kind", "host", (F.col("mass") * (1 - damping)).alias("score"))
     scores = staged(restart, "ranks")
-    for _ in range(rounds):
+    while True:
         flow = scores.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("weight") * damping).alias("score"))
         after = staged(restart.unionByName(flow).groupBy("kind", "host").agg(F.sum("score").alias("score")), "ranks")
-        moved = scores.select("kind", "host", (-F.col("score")).alias("score")).unionByName(after).groupBy("kind", "host").agg(F.sum("score").alias("d"))
-        change = moved.agg(F.sum(F.abs("d"))).first()[0] or 0.0
+        before = scores.withColumnRenamed("score", "before")
+        gain = F.col("score") - F.coalesce("before", F.lit(0.0))
+        settled = after.join(before, ["kind", "host"], "left").where(gain > tolerance * F.col("score")).isEmpty()
         scores = after
-        if change <= tolerance:
-            break
-    return scores
+        if settled:
+            return scores
 
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str]], threshold: float = 0.5) -> DataFrame:

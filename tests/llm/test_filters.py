@@ -58,6 +58,16 @@ def test_rules_and_link_trust(spark):
     assert (rows[4].host, rows[4].path, rows[6].host, rows[7].path, rows[8].path) == ("www.bad.net", "/en/1", "", "", "")
 
 
+@pytest.mark.parametrize("blocked", [1, 1_300])
+def test_distrust_reaches_all_linking_hosts(spark, blocked):
+    # Pages invented for the test: a chain of hosts that ends at one of many blocked ones.
+    chain = ["a.org", "b.org", "c.org", "d.org", "bad0.net"]
+    pages = [(i, f"http://{x}/", f'<a href="http://{y}/">x</a>') for i, (x, y) in enumerate(zip(chain, chain[1:], strict=False))]
+    pages += [(100 + i, f"http://bad{i}.net/", "") for i in range(blocked)]
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "net/")])
+    assert {r.host: r.verdict for r in found.where("page_id < 100").collect()} == dict.fromkeys(chain[:-1], "block")
+
+
 def test_chats_read_back_exactly(spark):
     # Turns invented for the test, with the format's own control strings in them.
     turns = [
