@@ -10,10 +10,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from adfunnel.llm.attention import log_chances, start
+from adfunnel.llm.attention import WINDOW, log_chances, start, windows
 from adfunnel.llm.decontaminate import find_contamination
 from adfunnel.llm.packing import optimal_boundaries, pack, word_count
-from adfunnel.llm.scoring import repeats, score_documents
+from adfunnel.llm.scoring import _symbols, repeats, score_documents
 from adfunnel.llm.search import search
 from adfunnel.llm.sharding import assign_shards
 from adfunnel.llm.simhash import near_duplicates
@@ -151,7 +151,7 @@ def test_unigram_baseline_and_model(docs):
     counts = Counter(t for row in rows if row.doc_id is not None and row.doc_id % 5 != 1 for t in split(row.text))
     total, distinct = counts.total(), len(counts)
     texts = {row.doc_id: split(row.text) for row in rows}
-    found = score_documents(docs, training, sample=20).collect()
+    found = score_documents(docs, training).collect()
     assert len(found) == len(rows)
     for row in found:
         tokens = texts[row.doc_id]
@@ -174,6 +174,13 @@ def test_model_gives_chances():
     assert np.exp(found[0][1][-1]) == pytest.approx(chances @ opening, abs=1e-5)
 
 
+def test_every_symbol_is_learned_from_once():
+    for size in (1, WINDOW, 100 * WINDOW + 1):
+        found = windows(np.arange(size), size)
+        assert found[:, 1:][found[:, 1:] >= 0].tolist() == list(range(size))
+        assert found[:, 0].tolist() == [size, *range(WINDOW - 1, size - 1, WINDOW)]
+
+
 def test_empty_tables(empty):
     assert near_duplicates(empty).count() == 0
     assert assign_shards(empty, 100).count() == 0
