@@ -181,6 +181,14 @@ def test_every_symbol_is_learned_from_once():
         assert found[:, 0].tolist() == [size, *range(WINDOW - 1, size - 1, WINDOW)]
 
 
+def test_rare_words_keep_their_counts(spark):
+    # Words invented for the test, far more than a list of frequent ones would hold; the second text has the last ones.
+    words = [f"w{i:06}" for i in range(120_000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[-500:]))], "doc_id long, text string")
+    row = score_documents(docs, F.col("doc_id") == 1).where("doc_id = 2").first()
+    assert row.n_known == 501 and row.score >= 501 * math.log10(0.85 * 0.95 / row.train_tokens)
+
+
 def test_empty_tables(empty):
     assert near_duplicates(empty).count() == 0
     assert assign_shards(empty, 100).count() == 0
