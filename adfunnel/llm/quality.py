@@ -107,12 +107,12 @@ def document_scores(texts: pa.Array, weights: np.ndarray, links: np.ndarray) ->
     return np.add.reduceat(chance * sizes, starts) / np.add.reduceat(sizes, starts)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, training: Column, rows: int = 8_000) -> Callable[[Column], Column]:
+def train_quality(docs: DataFrame, labels: DataFrame, training: Column, rows: int = 8_000, unlearned: float = 0.5) -> Callable[[Column], Column]:
     """A function from a text column to its probability of good quality.
 
     Learns `quality` of `labels` (doc_id, quality) from at most `rows` labelled documents for which
     `training` holds: lines take their document's label, in at most `rows` pieces of PIECE_LINES lines.
-    The documents' averages are then calibrated. Without labelled rows every text scores one half.
+    The documents' averages are then calibrated. Without labelled rows every text scores `unlearned`.
     """
     sample = staged(labelled_sample(docs, labels, "quality", training, rows).withColumn("text", F.col("text").cast("binary")), "quality-sample")
 
@@ -124,7 +124,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: Column, rows: in
     cut = sample.select("doc_id", "label", F.posexplode(pieces("text")).alias("piece", "lines"))
     seen = cut.orderBy(F.xxhash64("doc_id", "piece"), "doc_id", "piece").limit(rows).toPandas()
     if seen.empty:
-        return lambda text: F.lit(0.5)
+        return lambda text: F.lit(unlearned)
     x = [np.frombuffer(lines, np.float32).reshape(-1, 36) for lines in seen["lines"]]
     lengths = np.array([len(lines) for lines in x])
     weights, links = fit_chain(np.vstack(x).astype(float), lengths, np.repeat(seen["label"].to_numpy(int), lengths))

@@ -20,8 +20,11 @@ BATCH_TOKENS = 65_536
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of poor quality. The model learns from the labelled ones that are not held out."""
-    good = train_quality(docs, table(spark, folder, "labels"), fold(F.col("doc_id"), 4) != 2)
+    """Drop documents of poor quality. The model learns from the labelled ones that are not held out.
+
+    Without any such document nothing is known about quality, and all documents stay.
+    """
+    good = train_quality(docs, table(spark, folder, "labels"), fold(F.col("doc_id"), 4) != 2, unlearned=1.0)
     return docs.where(good(F.col("text")) >= THRESHOLD)
 
 

@@ -86,6 +86,12 @@ def test_chats_read_back_exactly(spark):
     assert format_chats(chats.select("conv_id", F.lit(1).alias("turn"), F.lit("a").alias("role"), F.lit("b").alias("text")).limit(0)).count() == 0
 
 
+def test_quality_stage_keeps_all_without_labels(spark, odd_dir, tmp_path):
+    docs = table(spark, odd_dir, "documents")
+    table(spark, odd_dir, "labels").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_pipeline_stages_narrow_the_corpus(spark, odd_dir):
     docs = table(spark, odd_dir, "documents")
     packed = corpus_pipeline.run(spark, odd_dir)
