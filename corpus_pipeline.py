@@ -35,17 +35,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, so missing and repeated ids neither drop nor keep a row.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=3)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten or more consecutive words of a benchmark item."""
-    found = find_contamination(docs, table(spark, folder, "benchmark"), span=10)
-    dropped = staged(found.where("contaminated").select(F.col("doc_id").alias("dropped_id")).distinct(), "contaminated")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """Drop documents that hold ten or more consecutive words of a benchmark item.
+
+    A document is judged by its text alone and known by the text's hash, whatever its id.
+    """
+    mark = F.xxhash64("text")
+    found = find_contamination(docs.select(mark.alias("doc_id"), "text"), table(spark, folder, "benchmark"), span=10)
+    dropped = staged(found.where("contaminated").select(F.col("doc_id").alias("_mark")).distinct(), "contaminated")
+    return docs.withColumn("_mark", mark).join(dropped, "_mark", "left_anti").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

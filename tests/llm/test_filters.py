@@ -92,6 +92,17 @@ def test_quality_stage_keeps_all_without_labels(spark, odd_dir, tmp_path):
     assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == docs.count()
 
 
+def test_missing_and_repeated_ids_keep_one_of_each_group(spark, tmp_path):
+    # Texts invented for the test; the benchmark item stands in one document that has no id.
+    a, b, c, d, item = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcdi")
+    docs = spark.createDataFrame([(None, a), (None, b), (7, c), (7, c), (7, d), (9, b), (3, c), (None, item)], "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert {tuple(row) for row in kept.collect()} == {(None, a), (9, b), (3, c), (7, d), (None, item)} and kept.count() == 5
+    clean = corpus_pipeline.drop_contaminated(spark, kept, str(tmp_path))
+    assert {tuple(row) for row in clean.collect()} == {(None, a), (9, b), (3, c), (7, d)}
+
+
 def test_pipeline_stages_narrow_the_corpus(spark, odd_dir):
     docs = table(spark, odd_dir, "documents")
     packed = corpus_pipeline.run(spark, odd_dir)
