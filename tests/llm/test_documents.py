@@ -181,6 +181,20 @@ def test_every_symbol_is_learned_from_once():
         assert found[:, 0].tolist() == [size, *range(WINDOW - 1, size - 1, WINDOW)]
 
 
+def test_used_subwords_are_symbols_of_their_own():
+    counts, begins = np.array([0, 5, 900, 0, 1, 30, 2, 0, 7, 1]), np.array([1, 1, 0, 0, 0, 1, 0, 1, 1, 1], bool)
+    symbol, inside, opening, shares, edges = _symbols(counts, begins)
+    used = np.flatnonzero(counts)
+    assert len(set(symbol[used])) == len(used) and not set(symbol[used]) & set(symbol[counts == 0])
+    assert (opening[symbol] == begins).all() and np.exp(inside).tolist() == [0.5, 1, 1, 1, 1, 1, 1, 0.5, 1, 1]
+    assert all(len(set(opening[a:b])) == 1 for a, b in itertools.pairwise(edges))
+    model = start(len(shares), shares, edges)
+    found = [log_chances(model, np.array([1] * 80 + [last]), np.array([81]), opening) for last in range(len(shares))]
+    chances = np.exp([own[-1] for own, _ in found])
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
+    assert np.exp(found[0][1][-1]) == pytest.approx(chances @ opening, abs=1e-5)
+
+
 def test_rare_words_keep_their_counts(spark):
     # Words invented for the test, far more than a list of frequent ones would hold; the second text has the last ones.
     words = [f"w{i:06}" for i in range(120_000)]
