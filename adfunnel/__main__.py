@@ -24,7 +24,7 @@ from adfunnel.plans.report import hourly_report
 from adfunnel.session import build_session
 from adfunnel.sources.raw_store import RawTable
 from adfunnel.sources.report_store import ReportTable, SeqState
-from adfunnel.sources.stores import Store, StoredReport
+from adfunnel.sources.stores import Store, stored_report
 from adfunnel.sources.tables import read_jobs
 from adfunnel.streaming.ingest import read_event_stream, stream_ingest
 
@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> dict:
         if args.job != "refresh" or args.mode != "recompute" or not (args.jobs and args.report and args.state):
             parser.error("--stores needs refresh in recompute mode, with --jobs, --report and --state")
         raw, jobs, report = (Store(**json.loads(text)) for text in (args.raw, args.jobs, args.report))
-        out = R.refresh_report(spark, raw.read(spark, S.RAW_SCHEMA), jobs.read(spark, S.JOB_SCHEMA), StoredReport(spark, report), loaded_at,
+        out = R.refresh_report(spark, raw.read(spark, S.RAW_SCHEMA), jobs.read(spark, S.JOB_SCHEMA), stored_report(spark, report), loaded_at,
                                state=SeqState(spark, args.state), sources=args.sources_tag)
         result = {"job": args.job, "rows_written": out.rows_written, "status": out.status, "saved_seq": out.saved_seq}
         print(json.dumps(result))
@@ -83,7 +83,7 @@ def main(argv: list[str] | None = None) -> dict:
     if args.job == "ingest":
         stream_ingest(_stream(spark, args), raw, args.checkpoint, rejects_path=args.rejects)
     elif args.job == "pipeline":
-        out = run_pipeline(spark, _stream(spark, args), raw, jobs, report, args.checkpoint, loaded_at, state=state,
+        out = run_pipeline(_stream(spark, args), raw, jobs, report, args.checkpoint, loaded_at, state=state,
                            rejects_path=args.rejects, sources=args.sources_tag)
         result.update(rows_written=out.rows_written, status=out.status, saved_seq=out.saved_seq)
     elif args.job == "refresh":
@@ -91,8 +91,7 @@ def main(argv: list[str] | None = None) -> dict:
             out = R.refresh_report_replace(spark, raw.versions(), jobs, report, loaded_at, args.sources_tag,
                                            prune_dates=args.prune_dates)
         else:
-            out = R.refresh_report(spark, raw.versions(), jobs, report, loaded_at, state=state, sources=args.sources_tag,
-                                   read_hours=raw.read_hours)
+            out = R.refresh_from_table(raw, jobs, report, loaded_at, state=state, sources=args.sources_tag)
         result.update(rows_written=out.rows_written, status=out.status, saved_seq=out.saved_seq)
     elif args.job == "rebuild":
         result["rows"] = R.rebuild_report(raw.versions(), jobs, report, loaded_at, args.sources_tag)

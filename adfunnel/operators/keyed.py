@@ -17,22 +17,22 @@ from adfunnel import schemas as S
 
 
 def latest_per_key(raw: DataFrame, key: list[str] | None = None, carry: list[str] | None = None,
-                   tiebreak: list[str] | None = None) -> DataFrame:
-    """One row per key: the row with the largest _ingest_seq, then the largest `tiebreak` columns.
+                   keep_place: bool = False) -> DataFrame:
+    """One row per key: the row with the largest _ingest_seq, the last in its source among equals.
 
     `carry` names the non-key columns to keep (all by default); naming fewer keeps the
-    scan and the shuffle narrow.  `tiebreak` columns order rows of equal _ingest_seq and
-    are dropped from the result.  Columns come back in the input's order.
+    scan and the shuffle narrow.  The columns of `schemas.PLACE`, where `raw` has them, order
+    rows of equal _ingest_seq; the result has them only with `keep_place`.  Columns come back
+    in the input's order.
     """
     key = list(key or S.RAW_KEY)
-    tiebreak = list(tiebreak or [])
+    place = [c for c in S.PLACE if c in raw.columns]
     wanted = carry if carry is not None else raw.columns
-    carried = [c for c in wanted if c not in key and c != S.SEQ and c not in tiebreak]
-    ranked = [F.col(S.SEQ), *[F.col(c) for c in tiebreak], *[F.col(c) for c in carried]]
-    winner = F.max(F.struct(*ranked)).alias("_winner")
+    carried = [c for c in wanted if c not in key and c != S.SEQ and c not in place]
+    winner = F.max(F.struct(S.SEQ, *place, *carried)).alias("_winner")
     state = raw.groupBy(*key).agg(winner)
-    order = [c for c in raw.columns if c in key or c in carried or c == S.SEQ]
-    return state.select([F.col(c) if c in key else F.col(f"_winner.{c}").alias(c) for c in order])
+    kept = [*key, *carried, S.SEQ, *(place if keep_place else [])]
+    return state.select([F.col(c) if c in key else F.col(f"_winner.{c}").alias(c) for c in raw.columns if c in kept])
 
 
 def latest_per_key_by_create_time(raw: DataFrame) -> DataFrame:

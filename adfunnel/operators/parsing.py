@@ -2,14 +2,15 @@
 
 A payload is usable when it is one complete JSON object.  Fields are read with a fixed
 28-field string schema: a JSON string gives its text, any other JSON value its JSON
-text (2.50 gives '2.50'), an absent member or JSON null gives NULL, unknown members are
+text as written (2.50 gives '2.50', {"a": 1.0} itself), an absent member or JSON null gives NULL, unknown members are
 ignored.  Broken, truncated, empty and non-object payloads give 28 NULLs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfunnel import schemas as S
 from adfunnel.functions.time import event_hour, parse_event_time, utc_date
@@ -24,33 +25,56 @@ ID_COLUMNS = ["partition", "offset"]
 STRICT = {"allowSingleQuotes": "false"}
 # A member whose value is a bare number: its name with the colon, then the number.
 BARE_NUMBER = r'([{,]\s*"(?:[^"\\]|\\.)*"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+# A bracket outside strings, or all that stands between two of them.
+BRACKETS_AND_REST = r'[\[\]{}]|(?:[^\[\]{}"]|"(?:[^"\\]|\\.)*+"?)++'
 
 
-def _is_object(text):
-    """True for one complete JSON object and nothing after it.
+def _nested_as_text(text: Column) -> Column:
+    """The JSON text of an object with every object or array inside it turned into a string that holds it as written."""
+    quoted = lambda piece: F.regexp_replace(piece, r'(["\\])', r"\\$1")
 
-    Spark's parser stops at the end of the first value.  Placed inside an object, followed by another
-    member, and alone inside an array, text that holds anything else breaks or gives other values.
-    """
-    member = F.from_json(F.concat(F.lit('{"m":'), text, F.lit(',"z":"1"}')), "m map<string,string>, z string", STRICT)
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT)
-    return member["m"].isNotNull() & (member["z"] == "1") & (F.size(alone) == 1)
+    def add(so_far: Column, piece: Column) -> Column:
+        before = so_far["depth"]
+        after = before + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        mark = F.when((before == 1) & (after == 2), F.concat(F.lit('"'), piece)).when((before == 2) & (after == 1), F.concat(piece, F.lit('"')))
+        return F.struct(F.concat(so_far["text"], F.coalesce(mark, F.when(before >= 2, quoted(piece)).otherwise(piece))).alias("text"), after.alias("depth"))
+
+    pieces = F.regexp_extract_all(text, F.lit(BRACKETS_AND_REST), F.lit(0))
+    return F.aggregate(pieces, F.struct(F.lit("").alias("text"), F.lit(0).alias("depth")), add, lambda end: end["text"])
+
+
+def _values_as_text(text: Column) -> Column:
+    """The JSON text with numbers, objects and arrays in quotes, so that a field keeps them as they were written."""
+    flat = F.when(text.rlike(r':\s*[\[{]'), _nested_as_text(text)).otherwise(text)
+    return F.when(text.rlike(r'"\s*:\s*[-0-9\[{]'), F.regexp_replace(flat, BARE_NUMBER, r'$1"$2"')).otherwise(text)
 
 
-def _numbers_as_text(text):
-    """The JSON text with bare numbers in quotes, so that a field keeps a number as it was written."""
-    return F.when(text.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(text, BARE_NUMBER, r'$1"$2"')).otherwise(text)
+def _closes_early(text: Column) -> Column:
+    """True if the object is followed by a bracket that closes the array it is read in.
+
+    Spark's parser stops at the end of the first value.  Only text with a bracket after a brace can end the
+    array early; it is read again as a member that another one must follow.
+    """
+    member = F.from_json(F.concat(F.lit('{"m":'), text, F.lit(',"z":"1"}')), "m map<string,string>, z string", STRICT)
+    whole = F.coalesce(member["m"].isNotNull() & (member["z"] == "1"), F.lit(False))
+    return F.when(text.rlike(r"\}\s*\]"), ~whole).otherwise(False)
 
 
 def decode_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Adds `_is_object` and one string column per event field; `keep` names the columns carried."""
+    """Adds `_is_object` and one string column per event field; `keep` names the columns carried.
+
+    The payload is read as the only element of an array: text that is empty, broken or holds more than one
+    value gives no such element.
+    """
     keep = messages.columns if keep is None else keep
     text = F.col("value").cast("string")
+    alone = F.from_json(F.concat(F.lit("["), _values_as_text(text), F.lit("]")), T.ArrayType(S.EVENT_SCHEMA), STRICT)
     # Generated columns keep later filters from repeating the parsing in their conditions.
-    both = F.struct(_is_object(text).alias("_is_object"), F.from_json(_numbers_as_text(text), S.EVENT_SCHEMA, STRICT).alias("_event"))
+    both = F.struct(alone.alias("_found"), _closes_early(text).alias("_cut"))
     parsed = messages.select(*keep, F.inline(F.array(both)))
-    fields = [F.when(F.col("_is_object"), F.col(f"_event.{f}")).alias(f) for f in S.EVENT_FIELDS]
-    return parsed.select(*keep, F.coalesce(F.col("_is_object"), F.lit(False)).alias("_is_object"), *fields)
+    event = F.when((F.size("_found") == 1) & ~F.col("_cut"), F.get("_found", F.lit(0)))
+    found = parsed.select(*keep, event.alias("_event"))
+    return found.select(*keep, F.col("_event").isNotNull().alias("_is_object"), *[F.col(f"_event.{f}").alias(f) for f in S.EVENT_FIELDS])
 
 
 def parse_events(messages: DataFrame) -> DataFrame:

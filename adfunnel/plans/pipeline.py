@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from adfunnel import schemas as S
-from adfunnel.plans.refresh import RefreshResult, refresh_report
+from adfunnel.plans.refresh import RefreshResult, refresh_from_table
 from adfunnel.sources.raw_store import RawTable
 from adfunnel.sources.report_store import ReportTable, SeqState
 from adfunnel.streaming.ingest import stream_ingest
 
 
-def run_pipeline(spark: SparkSession, messages: DataFrame, raw: RawTable, jobs: DataFrame, report: ReportTable,
-                 checkpoint: str, loaded_at, state: SeqState | None = None, saved_seq: int | None = None,
-                 rejects_path: str | None = None, sources: str = S.DEFAULT_SOURCE) -> RefreshResult:
-    """Ingest every message the stream holds now (a bounded run), then run the recompute refresh.
+def run_pipeline(messages: DataFrame, raw: RawTable, jobs: DataFrame, report: ReportTable, checkpoint: str, loaded_at,
+                 state: SeqState | None = None, rejects_path: str | None = None, sources: str = S.DEFAULT_SOURCE) -> RefreshResult:
+    """Ingest every message the stream holds now (a bounded run), then recompute the hours they touched.
 
-    The refresh starts only after the ingest finished.  With `state`, the sequence mark is
-    read from and saved to it after the report write; `saved_seq` overrides the mark.
+    The refresh starts only after the ingest finished.  `state` keeps what the report already holds.
     """
-    stream_ingest(messages, raw, checkpoint, rejects_path=rejects_path, available_now=True, state=state)
-    return refresh_report(spark, raw.versions(), jobs, report, loaded_at, saved_seq=saved_seq, state=state, sources=sources,
-                          read_hours=raw.read_hours)
+    stream_ingest(messages, raw, checkpoint, rejects_path=rejects_path, available_now=True)
+    return refresh_from_table(raw, jobs, report, loaded_at, state=state, sources=sources)

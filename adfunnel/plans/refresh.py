@@ -2,11 +2,12 @@
 
 Two refresh modes:
 
-* `refresh_report` (recompute, the default).  Arrival order decides what is new: the
-  hours of raw rows whose _ingest_seq exceeds the saved mark are recomputed from all
-  current raw rows of those hours and replace those hours in the report.  Late events
-  count, replays change nothing, and any batching of arrivals gives the same report.
-  The mark moves only after the report write succeeded.
+* Recompute, the default.  Arrival decides what is new: every hour that newly arrived rows
+  touch is recomputed from all current raw rows of that hour and replaced in the report.
+  Late events count, replays change nothing, and any batching of arrivals gives the same
+  report.  `refresh_from_table` learns the touched hours from the log that a `RawTable`
+  keeps of its batches; `refresh_report` works on any raw rows and finds those above a
+  saved _ingest_seq.  The mark moves only after the report write succeeded.
 * `refresh_report_replace` (the literal rule).  Raw rows with ts after the report's
   latest load time are aggregated alone and upserted, overwriting matched measures.
   Events stored after a run whose load time passed their event time are never counted.
@@ -27,10 +28,12 @@ from adfunnel.operators.enrich import enrich_with_company
 from adfunnel.operators.joins import small_side_join
 from adfunnel.plans.report import hourly_report
 from adfunnel.session import scratch_path
+from adfunnel.sources.raw_store import RawTable
 from adfunnel.sources.report_store import ReportTable, SeqState
 
-# Status lines of a literal refresh run.
+# Status lines of refresh runs.
 IMPORTED = "Imported successfully."
+NO_NEW_ROWS = "No new raw rows."
 NO_NEW_DATA = "No new data found after {cursor}."
 
 
@@ -69,33 +72,46 @@ def stale_report_rows(report: DataFrame, raw: DataFrame, jobs: DataFrame, saved_
     return stale.select(*S.STORED_REPORT_COLUMNS)
 
 
+def _replace_hours(raw: DataFrame, hours: list[tuple], jobs: DataFrame, report: ReportTable, loaded_at, sources: str) -> int:
+    """Recompute the report of some (date, hour) pairs from `raw`, which holds all their rows; returns the rows written."""
+    touched = raw.sparkSession.createDataFrame(hours, "dates date, hours int")
+    return report.replace_hours(touched, hourly_report(rows_of_hours(raw, hours), jobs, loaded_at, sources)).rows_written
+
+
 def refresh_report(spark: SparkSession, raw: DataFrame, jobs: DataFrame, report: ReportTable, loaded_at,
                    saved_seq: int | None = None, state: SeqState | None = None,
-                   sources: str = S.DEFAULT_SOURCE, read_hours=None) -> RefreshResult:
+                   sources: str = S.DEFAULT_SOURCE) -> RefreshResult:
     """Recompute every report hour touched by raw rows that arrived after the saved mark.
 
     `saved_seq` overrides the mark kept in `state`; with neither, every row is new.
-    `read_hours`, given the touched (date, hour) pairs, returns raw rows that include
-    all rows of those hours (for example `RawTable.read_hours`, which prunes hour
-    partitions); by default `raw` itself is read.
     """
     mark = saved_seq if saved_seq is not None else (state.read() if state is not None else None)
     newer = raw if mark is None else raw.where(F.col(S.SEQ) > F.lit(int(mark)))
     # One pass finds the touched hours and the largest sequence number read.
     per_hour = newer.groupBy(utc_date(F.col("ts")).alias("dates"), event_hour(F.col("ts")).alias("hours")).agg(
-        F.max(S.SEQ).alias("high"))
-    touched_rows = per_hour.collect()
-    if not touched_rows:
-        return RefreshResult(0, "No new raw rows.", mark)
-    high = max(r.high for r in touched_rows)
-    hours = [(r.dates, r.hours) for r in touched_rows]
-    touched = spark.createDataFrame(hours, "dates date, hours int")
-    source = read_hours(hours) if read_hours is not None else raw
-    fresh = hourly_report(rows_of_hours(source, hours), jobs, loaded_at, sources)
-    result = report.replace_hours(touched, fresh)
-    if state is not None and high is not None:
-        state.save(int(high))
-    return RefreshResult(result.rows_written, IMPORTED, None if high is None else int(high))
+        F.max(S.SEQ).alias("high")).collect()
+    if not per_hour:
+        return RefreshResult(0, NO_NEW_ROWS, mark)
+    written = _replace_hours(raw, [(r.dates, r.hours) for r in per_hour], jobs, report, loaded_at, sources)
+    high = max(r.high for r in per_hour)
+    if state is not None:
+        state.save(high)
+    return RefreshResult(written, IMPORTED, high)
+
+
+def refresh_from_table(raw: RawTable, jobs: DataFrame, report: ReportTable, loaded_at, state: SeqState | None = None,
+                       sources: str = S.DEFAULT_SOURCE) -> RefreshResult:
+    """Recompute every report hour that batches of `raw` touched since the last run, and read no other partition.
+
+    `state` keeps the number of the last batch that the report holds; without it, all hours are recomputed.
+    """
+    hours, last = raw.touched_since(state.read() if state is not None else None)
+    if not hours:
+        return RefreshResult(0, NO_NEW_ROWS, last)
+    written = _replace_hours(raw.read_hours(hours), hours, jobs, report, loaded_at, sources)
+    if state is not None:
+        state.save(last)
+    return RefreshResult(written, IMPORTED, last)
 
 
 def refresh_report_replace(spark: SparkSession, raw: DataFrame, jobs: DataFrame, report: ReportTable, loaded_at,
@@ -140,10 +156,7 @@ def preview_replace(raw: DataFrame, jobs: DataFrame, report: DataFrame, loaded_a
 
 def rebuild_report(raw: DataFrame, jobs: DataFrame, report: ReportTable, loaded_at, sources: str = S.DEFAULT_SOURCE) -> int:
     """Full rebuild from all raw events: every old row is gone, ids are new. Returns the row count."""
-    staged = report.stage_new_rows(hourly_report(raw, jobs, loaded_at, sources))
-    rows = staged.withColumn("id", F.monotonically_increasing_id() + F.lit(1)).select(*S.STORED_REPORT_COLUMNS)
-    report.overwrite(rows)
-    return report.read().count()
+    return report.rebuild(hourly_report(raw, jobs, loaded_at, sources))
 
 
 def seq_ranges(raw: DataFrame, k: int) -> list[tuple[int, int]]:

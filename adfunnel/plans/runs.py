@@ -17,12 +17,12 @@ from adfunnel.plans import refresh as R
 from adfunnel.plans import report as P
 from adfunnel.session import configure, scratch_path
 from adfunnel.sources.messages import as_records, encode_events, write_messages
-from adfunnel.sources.raw_store import RawTable, write_partitioned
+from adfunnel.sources.partitioned import PartitionedTable
+from adfunnel.sources.raw_store import RawTable
 from adfunnel.plans.pipeline import run_pipeline
 from adfunnel.sources.report_store import ReportTable, SeqState
 from adfunnel.sources.sql_script import mysql_upsert_statements
 from adfunnel.sources.tables import TableFolder
-from adfunnel.sources.tables import read_tracking as read_tracking_table
 from adfunnel.streaming import funnel as SF
 from adfunnel.streaming import ingest as SI
 
@@ -275,14 +275,14 @@ def publish_events(spark, folder):
 # --- tables that these jobs write -------------------------------------------------------
 
 def raw_table(spark: SparkSession, name: str) -> RawTable:
-    """A new raw table under the checkpoint folder, in partitions of a day: these tables span two weeks."""
-    return RawTable(spark, scratch_path(spark, name), hour_partitions=False)
+    """A new raw table under the checkpoint folder."""
+    return RawTable(spark, scratch_path(spark, name))
 
 
 def seeded_raw(spark: SparkSession, raw: DataFrame) -> RawTable:
-    """A new raw table under the checkpoint folder holding the keyed state of `raw`."""
+    """A new raw table under the checkpoint folder holding the rows of `raw`."""
     table = raw_table(spark, "raw")
-    table.compact(raw)
+    table.append(raw)
     return table
 
 
@@ -295,7 +295,9 @@ def seeded_report(spark: SparkSession, report: DataFrame) -> ReportTable:
 
 def compact_raw(spark, folder):
     """Rewrite tracking_events to its keyed state in a new table, partition by partition."""
-    return seeded_raw(spark, _tables(spark, folder).tracking_events()).read()
+    table = seeded_raw(spark, _tables(spark, folder).tracking_events())
+    table.compact()
+    return table.versions().select(*S.RAW_COLUMNS)
 
 
 def write_tracking(spark, folder):
@@ -346,9 +348,9 @@ def run_summary(spark, folder, loaded_at=DEFAULT_LOADED_AT):
 
 def anonymise_inactive_visitors(spark, folder, days=7):
     """Write tracking_events to a new table by event_date, without the identifiers of visitors long gone."""
-    path = scratch_path(spark, "raw-anonymised")
-    write_partitioned(visitors.anonymise_inactive_visitors(_tables(spark, folder).tracking_events(), days), path, "event_date", "static")
-    return read_tracking_table(spark, path)
+    table = PartitionedTable(spark, scratch_path(spark, "raw-anonymised"), S.RAW_SCHEMA, "event_date")
+    table.replace(visitors.anonymise_inactive_visitors(_tables(spark, folder).tracking_events(), days))
+    return table.read()
 
 
 def mysql_upsert_script(spark, folder, loaded_at=DEFAULT_LOADED_AT):
@@ -375,7 +377,7 @@ def refresh_in_batches(spark, folder, k=4, loaded_at=DEFAULT_LOADED_AT):
     state = SeqState(spark, scratch_path(spark, "refresh-state"))
     for lo, hi in R.seq_ranges(events, k):
         raw.append(events.where((F.col(S.SEQ) > lo) & (F.col(S.SEQ) <= hi)))
-        R.refresh_report(spark, raw.versions(), t.job_table(), report, loaded_at, state=state, read_hours=raw.read_hours)
+        R.refresh_from_table(raw, t.job_table(), report, loaded_at, state=state)
     return report.read()
 
 
@@ -410,8 +412,8 @@ def ingest_and_refresh(spark, folder, loaded_at=DEFAULT_LOADED_AT):
     raw = seeded_raw(spark, t.tracking_events())
     report = seeded_report(spark, t.funnel_report())
     state = SeqState(spark, scratch_path(spark, "refresh-state"))
-    state.save(raw.max_seq())
-    run_pipeline(spark, _message_stream(spark, folder), raw, t.job_table(), report,
+    state.save(raw.touched_since(None)[1])
+    run_pipeline(_message_stream(spark, folder), raw, t.job_table(), report,
                  scratch_path(spark, "ingest-checkpoint"), loaded_at, state=state)
     return report.read()
 

@@ -27,6 +27,13 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField(SEQ, T.LongType(), True)]
 )
 
+# Where a stored row stood in its source (a file's name, its split and line; or a stream's partition and offset).
+# It orders rows that share an _ingest_seq and is no part of what readers of current rows get.
+PLACE = ["_source", "_partition", "_offset"]
+STORED_RAW_SCHEMA = T.StructType(
+    RAW_SCHEMA.fields + [T.StructField("_source", T.StringType()), T.StructField("_partition", T.LongType()), T.StructField("_offset", T.LongType())]
+)
+
 # Records as a stream reader delivers them.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType(), True),

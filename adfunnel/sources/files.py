@@ -27,49 +27,55 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under `path` (empty when it does not exist)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p) or fs.isFile(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-class Mark:
-    """A one-number file kept inside a table folder (an underscore name, so table readers skip it).
+class Note:
+    """One line of text in a file, replaced whole; a line that was not written to its end counts as absent."""
 
-    It records the largest sequence number or id the table's writer has handed out, so
-    the next write need not scan the table to find it.  Read and written through the
-    session's Hadoop FileSystem; the file is replaced whole.
-    """
-
-    def __init__(self, spark: SparkSession, table_path: str, name: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = f"{table_path.rstrip('/')}/_{name}"
+        self.path = path
 
-    def read(self):
+    def read(self) -> str | None:
         fs, p = _fs_path(self.spark, self.path)
         if not fs.exists(p):
             return None
-        jvm = self.spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        stream = fs.open(p)
         try:
-            line = reader.readLine()
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
-            reader.close()
-        return int(line) if line else None
+            stream.close()
+        return text[:-1] if text.endswith("\n") else None
 
-    def save(self, value) -> None:
-        if value is None:
-            return
+    def save(self, text: str) -> None:
         fs, p = _fs_path(self.spark, self.path)
         out = fs.create(p, True)
         try:
-            out.writeBytes(f"{int(value)}\n")
+            out.write(bytearray(f"{text}\n".encode()))
         finally:
             out.close()
 
 
+class Mark(Note):
+    """A number kept in a file, such as the largest id that a table's writer has handed out."""
+
+    def read(self) -> int | None:
+        text = super().read()
+        return int(text) if text else None
+
+    def save(self, value: int | None) -> None:
+        if value is not None:
+            super().save(str(int(value)))
+
+    def raise_to(self, value: int | None) -> None:
+        """Save `value` unless a larger number is kept."""
+        if value is not None:
+            self.save(max(int(value), self.read() or 0))
+
+
+def notes_folder(table_path: str) -> str:
+    """Folder beside a table where its writers keep their notes; overwriting the table leaves it alone."""
+    return f"{table_path.rstrip('/')}_notes"
+
+
 def observed(observation, name: str, default=None):
     """A metric of a finished write's Observation; `default` when the write's plan carried no rows to observe.
 

@@ -1,172 +1,113 @@
-"""The raw event table: append-only Parquet files, partitioned by the UTC date and hour of ts.
+"""The raw event table: append-only Parquet files, partitioned by event_date.
 
 A batch adds files and never changes stored ones, so a job that dies halfway loses nothing.
 Readers resolve the raw key: `read` gives one current row per key, `versions` every stored
-row for operators that take the keyed state themselves.  A raw key has one ts and so lives
-in one partition; `compact` drops replaced versions partition by partition.
+row for operators that take the keyed state themselves.  `compact` drops replaced versions.
 
-_ingest_seq of a stream record comes from its arrival alone (broker time, then stream
-partition, then offset), so the current rows do not depend on how a stream was cut into
-batches, and a batch written twice adds exact copies that change nothing.
+The last arrival of a raw key is its current row.  Stream records arrive in the order of
+broker time, stream partition and offset, whatever batch they come in; so the current rows do
+not depend on how a stream was cut, and a batch written twice adds copies that change nothing.
+
+Beside the table stands a log of the UTC hours that each batch touched.  A refresh reads there
+what is new since its last run, however late a message was served, and which partitions hold an
+hour: a few rows lie under another date than that of their ts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
 from adfunnel.functions.time import event_hour, utc_date
 from adfunnel.operators.keyed import latest_per_key
-from adfunnel.session import scratch_path
-from adfunnel.sources.files import Mark, child_names, has_data_files, observed
-from adfunnel.sources.tables import conform, read_tracking
-
-DATE_PARTITION, HOUR_PARTITION = "ts_date", "ts_hour"
-# Milliseconds are counted from 2020-01-01; below them a number has ten bits for the stream partition and
-# thirteen for the offset, which tell apart the records of one millisecond.
-ARRIVAL_START_MS, PARTITION_BITS, OFFSET_BITS = 1_577_836_800_000, 10, 13
-
-
-def arrival_seq() -> Column:
-    """_ingest_seq of a stream record: larger for a later timestamp, then partition, then offset."""
-    ms = F.coalesce(F.unix_millis("timestamp") - ARRIVAL_START_MS, F.lit(0))
-    place = F.pmod("partition", F.lit(1 << PARTITION_BITS)) * (1 << OFFSET_BITS) + F.pmod("offset", F.lit(1 << OFFSET_BITS))
-    return (ms * (1 << (PARTITION_BITS + OFFSET_BITS)) + place).cast("bigint")
-
-
-def _empty_raw(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], S.RAW_SCHEMA)
-
-
-def write_partitioned(df: DataFrame, path: str, columns, mode: str = "dynamic") -> None:
-    """Write `df` partitioned by `columns`; `dynamic` replaces only the partitions present in `df`.
-
-    The rebalance hint lets adaptive execution size the output files: a hot date is
-    split over several tasks and small dates are combined.
-    """
-    columns = [columns] if isinstance(columns, str) else list(columns)
-    (df.hint("rebalance", *columns).write.mode("overwrite")
-       .option("partitionOverwriteMode", mode).partitionBy(*columns).parquet(path))
-
+from adfunnel.sources.files import Mark, has_data_files, notes_folder, observed
+from adfunnel.sources.partitioned import PartitionedTable
 
-def stored_layout(spark: SparkSession, path: str) -> list[str]:
-    """Partition columns of an existing table, outermost first; none for a new or flat table."""
-    found = []
-    while inner := [n for n in child_names(spark, path) if "=" in n]:
-        found.append(inner[0].partition("=")[0])
-        path = f"{path.rstrip('/')}/{inner[0]}"
-    return found
+TOUCHED_SCHEMA = "batch bigint, event_date date, dates date, hours int"
 
 
 class RawTable:
-    """A raw event table at `path`; `hour_partitions` adds the UTC hour of ts below its date.
+    """A raw event table at `path`.  One writer at a time; refreshes may run meanwhile, but for `compact`."""
 
-    An existing table keeps the layout it has; `hour_partitions` applies to new tables.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, hour_partitions: bool = True):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        new = [DATE_PARTITION, HOUR_PARTITION] if hour_partitions else [DATE_PARTITION]
-        self.partitions = stored_layout(spark, self.path) or new
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        derived = {DATE_PARTITION: utc_date(F.col("ts")), HOUR_PARTITION: event_hour(F.col("ts"))}
-        return rows.withColumns({name: value for name, value in derived.items() if name in self.partitions})
-
-    def exists(self) -> bool:
-        return has_data_files(self.spark, self.path)
+        self.table = PartitionedTable(spark, path, S.STORED_RAW_SCHEMA, "event_date", order="ts")
+        notes = notes_folder(path)
+        self.seq_mark, self.batch_mark, self.log_version = (Mark(spark, f"{notes}/{name}") for name in ("seq", "batch", "log"))
+        self.notes = notes
 
     def versions(self) -> DataFrame:
-        """All stored rows with the 30 raw columns, replaced versions too; an absent table reads as empty."""
-        return read_tracking(self.spark, self.path) if self.exists() else _empty_raw(self.spark)
+        """All stored rows, replaced versions too, with the raw columns and their place of arrival."""
+        return self.table.read()
 
     def read(self) -> DataFrame:
         """The current row of each raw key."""
         return latest_per_key(self.versions())
 
-    def read_hours(self, hours) -> DataFrame:
+    def max_seq(self) -> int:
+        """Largest _ingest_seq in the table, 0 for an empty one; found by a scan only where no writer noted it."""
+        found = self.seq_mark.read()
+        if found is None and self.table.exists():
+            found = self.versions().agg(F.max(S.SEQ)).first()[0]
+            self.seq_mark.save(found)
+        return found or 0
+
+    def _log_path(self) -> str:
+        return f"{self.notes}/touched-{self.log_version.read() or 0}"
+
+    def touched(self) -> DataFrame:
+        """The log: per batch, the UTC (dates, hours) of its rows and the event_date they are stored under."""
+        path = self._log_path()
+        return self.spark.read.schema(TOUCHED_SCHEMA).parquet(path) if has_data_files(self.spark, path) else self.spark.createDataFrame([], TOUCHED_SCHEMA)
+
+    def touched_since(self, batch: int | None) -> tuple[list[tuple], int | None]:
+        """The (date, hour) pairs that batches after `batch` touched, all without one, and the last batch's number."""
+        rows = self.touched().where(F.col("batch") > (batch or 0)).groupBy("dates", "hours").agg(F.max("batch")).collect()
+        return sorted((row[0], row[1]) for row in rows), max((row[2] for row in rows), default=batch)
+
+    def read_hours(self, hours: list[tuple]) -> DataFrame:
         """Stored rows of the partitions that hold the given UTC (date, hour) pairs of ts, replaced versions too."""
-        if not self.exists() or not hours:
-            return _empty_raw(self.spark)
-        frame, by_date, wanted = self.spark.read.parquet(self.path), {}, None
-        if DATE_PARTITION in self.partitions:
-            for day, hour in hours:
-                by_date.setdefault(day, set()).add(int(hour))
-            for day, some in sorted(by_date.items()):
-                term = F.col(DATE_PARTITION) == F.lit(day)
-                if HOUR_PARTITION in self.partitions:
-                    term = term & F.col(HOUR_PARTITION).isin(sorted(some))
-                wanted = term if wanted is None else wanted | term
-            frame = frame.where(wanted)
-        return conform(frame, S.RAW_SCHEMA)
+        days = sorted({day for day, _ in hours})
+        stored = self.touched().where(F.col("dates").isin(days)).select("event_date").distinct().collect()
+        return self.versions().where(F.col("event_date").isin([row[0] for row in stored]))
 
-    def max_seq(self) -> int:
-        """Largest _ingest_seq handed out, 0 for an empty table.
+    def append(self, rows: DataFrame) -> list[tuple]:
+        """Add rows as they are and log them; returns the (date, hour) pairs they touch.
 
-        Read from the table's mark when its writer left one; a table written by others
-        is scanned once (the column alone) and the mark is then kept.
+        `rows` is read twice: persist it if it is costly.  If this fails, append the same rows again.
         """
-        mark = Mark(self.spark, self.path, "seq_mark")
-        value = mark.read()
-        if value is None and self.exists():
-            value = self.versions().agg(F.max(S.SEQ)).first()[0]
-            mark.save(value)
-        return int(value) if value is not None else 0
-
-    def _observed(self, rows: DataFrame, name: str):
-        observation = Observation(name)
-        return rows.observe(observation, F.max(S.SEQ).alias("high"), F.count(F.lit(1)).alias("rows")), observation
-
-    def _advance(self, observation: Observation) -> None:
-        high = observed(observation, "high")
-        if high is not None:
-            mark = Mark(self.spark, self.path, "seq_mark")
-            current = mark.read()
-            mark.save(high if current is None else max(current, int(high)))
-
-    def append(self, rows: DataFrame) -> None:
-        """Append rows as they are (an append-only raw table keeps every version)."""
-        self.max_seq()
-        rows, observation = self._observed(self._laid_out(conform(rows, S.RAW_SCHEMA)), "append")
-        rows.hint("rebalance", *self.partitions).write.mode("append").partitionBy(*self.partitions).parquet(self.path)
-        self._advance(observation)
-
-    def compact(self, source: DataFrame | None = None) -> None:
-        """Write the keyed state of `source` over its partitions; without a source, that of the table itself.
-
-        The table's own state is staged before it replaces anything.  No ingest may run meanwhile.
-        """
-        self.max_seq()
-        state = latest_per_key(conform(self.versions() if source is None else source, S.RAW_SCHEMA))
-        if source is None:
-            staged_path = scratch_path(self.spark, "raw-compacted")
-            state.write.parquet(staged_path)
-            state = read_tracking(self.spark, staged_path)
-        state, observation = self._observed(state, "compact")
-        write_partitioned(self._laid_out(state), self.path, self.partitions, "dynamic")
-        self._advance(observation)
-
-    def merge(self, batch: DataFrame, arrival: list[str] | None = None) -> list[tuple]:
+        hours = rows.select("event_date", utc_date(F.col("ts")).alias("dates"), event_hour(F.col("ts")).alias("hours")).distinct().collect()
+        if not hours:
+            return []
+        seen = Observation()
+        placed = {name: F.lit(None) for name in S.PLACE if name not in rows.columns}
+        stored = rows.withColumns(placed).select([F.col(f.name).cast(f.dataType) for f in S.STORED_RAW_SCHEMA])
+        self.table.write(stored.observe(seen, F.max(S.SEQ).alias("high")), "append")
+        self.seq_mark.raise_to(observed(seen, "high"))
+        # The number is taken before it is used, so no later batch can share one that a refresh has read.
+        batch = (self.batch_mark.read() or 0) + 1
+        self.batch_mark.save(batch)
+        self.spark.createDataFrame([(batch, *row) for row in hours], TOUCHED_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
+        return sorted({(row.dates, row.hours) for row in hours})
+
+    def merge(self, batch: DataFrame) -> list[tuple]:
         """Add parsed, valid messages; the last arrival per raw key is its current row.
 
-        `batch` holds the 29 stored columns plus the `arrival` columns that order it.  Stream records
-        (timestamp, partition, offset) are numbered by their arrival; rows in any other order are numbered
-        along a distributed sort, above every stored number.  Returns the distinct UTC (date, hour) pairs of
-        the batch's event times.  `batch` is read twice: persist it if it is costly.
+        `batch` holds the 29 stored columns.  Stream records (timestamp, partition, offset) are numbered by
+        their broker time, in microseconds; rows without these columns come after all that is stored, in the
+        order of the columns of `schemas.PLACE`.  Returns the (date, hour) pairs of the batch's event times.
         """
-        arrival = list(arrival or S.ARRIVAL_ORDER)
-        found = batch.select(utc_date(F.col("ts")).alias("dates"), event_hour(F.col("ts")).alias("hours")).distinct()
-        hours = sorted(tuple(row) for row in found.collect())
-        if not hours:
-            return []
-        if arrival == S.ARRIVAL_ORDER:
-            rows = batch.withColumn(S.SEQ, arrival_seq())
-        else:
-            rows = batch.orderBy(*arrival).withColumn(S.SEQ, F.monotonically_increasing_id() + F.lit(self.max_seq() + 1))
-            staged_path = scratch_path(self.spark, "raw-batch")
-            rows.select(*S.RAW_COLUMNS).write.parquet(staged_path)
-            rows = read_tracking(self.spark, staged_path)
-        self.append(rows)
-        return hours
+        if "timestamp" in batch.columns:
+            place = {"_source": F.lit(None), "_partition": F.col("partition"), "_offset": F.col("offset")}
+            return self.append(batch.withColumns({S.SEQ: F.coalesce(F.unix_micros("timestamp"), F.lit(0)), **place}))
+        return self.append(batch.withColumn(S.SEQ, F.lit(self.max_seq() + 1)))
+
+    def compact(self) -> None:
+        """Rewrite every partition to one row per raw key, and the log to one file.  No other job may run meanwhile."""
+        self.table.replace(latest_per_key(self.versions(), keep_place=True))
+        version = (self.log_version.read() or 0) + 1
+        folded = self.touched().groupBy("event_date", "dates", "hours").agg(F.max("batch").alias("batch"))
+        folded.coalesce(1).write.mode("overwrite").parquet(f"{self.notes}/touched-{version}")
+        self.log_version.save(version)

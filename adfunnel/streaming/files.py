@@ -11,18 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
-from adfunnel.operators.parsing import classify
+from adfunnel.operators.parsing import valid_tracking
 from adfunnel.sources.raw_store import RawTable
 
-LINE_ORDER = ["_file", "_block", "_line"]
-
 
 def with_line_order(lines: DataFrame) -> DataFrame:
     """Adds the position of each line: file name, split start and a number rising along the split."""
     return lines.select(
-        F.input_file_name().alias("_file"),
-        F.input_file_block_start().alias("_block"),
-        F.monotonically_increasing_id().alias("_line"),
+        F.input_file_name().alias("_source"),
+        F.input_file_block_start().alias("_partition"),
+        F.monotonically_increasing_id().alias("_offset"),
         F.col("value"),
     )
 
@@ -32,9 +30,7 @@ class LineBatch:
         self.raw = raw
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ordered = with_line_order(batch)
-        valid = classify(ordered, LINE_ORDER).where(F.col("_reject").isNull()).select(*LINE_ORDER, *S.TRACKING_COLUMNS)
-        self.raw.merge(valid, arrival=LINE_ORDER)
+        self.raw.merge(valid_tracking(with_line_order(batch), S.PLACE))
 
 
 def ingest_text_files(spark: SparkSession, path: str, raw: RawTable, checkpoint: str) -> None:

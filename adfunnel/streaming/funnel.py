@@ -17,9 +17,8 @@ from adfunnel import schemas as S
 from adfunnel.operators.funnel import funnel_rows, hourly_funnel
 from adfunnel.operators.parsing import classify
 from adfunnel.plans.refresh import rows_of_hours
-from adfunnel.session import scratch_path
-from adfunnel.sources.files import has_data_files
-from adfunnel.sources.raw_store import RawTable, write_partitioned
+from adfunnel.sources.partitioned import PartitionedTable
+from adfunnel.sources.raw_store import RawTable
 
 FUNNEL_SCHEMA = T.StructType([
     T.StructField("job_id", T.StringType()), T.StructField("date", T.DateType()), T.StructField("hour", T.IntegerType()),
@@ -37,33 +36,17 @@ class FunnelTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = PartitionedTable(spark, path, FUNNEL_SCHEMA, "date")
 
     def read(self) -> DataFrame:
-        if not has_data_files(self.spark, self.path):
-            return self.spark.createDataFrame([], FUNNEL_SCHEMA)
-        return self.spark.read.parquet(self.path).select([F.col(f.name).cast(f.dataType) for f in FUNNEL_SCHEMA.fields])
+        return self.table.read()
 
     def replace_hours(self, touched: list, fresh: DataFrame) -> None:
-        """Replace the rows of the touched (date, hour) pairs by `fresh`; a date left without rows is emptied.
-
-        The recomputed rows are staged (they are few: one per grain of the touched hours);
-        the dates that keep a row come from the staged rows and the untouched hours of old
-        rows, so the table is written once.
-        """
+        """Replace the rows of the touched (date, hour) pairs by `fresh`."""
         hours = self.spark.createDataFrame(touched, "date date, hour int")
         dates = sorted({t[0] for t in touched})
-        staged_path = scratch_path(self.spark, "funnel-rows")
-        fresh.select(*FUNNEL_COLUMNS).write.parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path).select(*FUNNEL_COLUMNS)
-        old = self.read().where(F.col("date").isin(dates)).join(F.broadcast(hours), ["date", "hour"], "left_anti")
-        kept = old.select(*FUNNEL_COLUMNS)
-        filled = {r[0] for r in staged.select("date").union(kept.select("date")).distinct().collect()}
-        write_partitioned(kept.unionByName(staged), self.path, "date", "dynamic")
-        empty = self.spark.createDataFrame([], FUNNEL_SCHEMA).drop("date")
-        for d in dates:
-            if d not in filled:
-                empty.write.mode("overwrite").parquet(f"{self.path}/date={d.isoformat()}")
+        kept = self.read().where(F.col("date").isin(dates)).join(F.broadcast(hours), ["date", "hour"], "left_anti")
+        self.table.replace(kept.select(*FUNNEL_COLUMNS).unionByName(fresh), dates)
 
 
 class FunnelBatch:

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from adfunnel import schemas as S
 from adfunnel.plans import runs
 from adfunnel.sources.sql_script import mysql_literal, mysql_upsert_statements
+from adfunnel.plans.refresh import refresh_report
+from adfunnel.session import scratch_path
+from adfunnel.sources.jdbc import DatabaseReport
+from adfunnel.sources.report_store import ReportTable
+from adfunnel.sources.stores import RewrittenReport, Store, stored_report
 from tests.compare import spark_rows
 
 
@@ -33,3 +38,22 @@ def test_script_matches_missing_companies_and_escapes_text(spark, small_dir):
 def test_infinite_numbers_have_no_literal(spark):
     found = spark.range(1).select(F.lit(float("inf")).alias("x"), F.lit(2.5).alias("y"))
     assert tuple(found.select(*[mysql_literal(F.col(f.name), f.dataType) for f in found.schema.fields]).first()) == ("NULL", "2.5")
+
+
+def test_database_takes_a_refresh_in_one_transaction(spark, small_dir, monkeypatch):
+    done = []
+    monkeypatch.setattr(DatabaseReport, "_stage", lambda self, rows, table: done.append((table, rows.columns)) or rows.count())
+    monkeypatch.setattr(DatabaseReport, "_in_transaction", lambda self, statements: done.append(statements))
+    t = runs.TableFolder(spark, small_dir)
+    report = stored_report(spark, Store("jdbc", {"url": "jdbc:mysql://db/report", "dbtable": "events"}))
+    result = refresh_report(spark, t.tracking_events(), t.job_table(), report, "2026-06-20 00:00:00")
+    assert result.rows_written == runs.hourly_report(spark, small_dir).count()
+    (hours, _), (staging, columns), (delete, insert) = done
+    assert (hours, staging, columns) == ("events_hours", "events_staging", S.REPORT_COLUMNS)
+    assert delete.startswith("DELETE FROM events WHERE EXISTS (SELECT 1 FROM events_hours") and insert.endswith("FROM events_staging")
+
+
+def test_each_store_is_changed_in_its_own_way(spark):
+    path = scratch_path(spark, "store")
+    assert isinstance(stored_report(spark, Store("orc", {"path": path})), ReportTable)
+    assert isinstance(stored_report(spark, Store("org.apache.spark.sql.cassandra", {"table": "report"})), RewrittenReport)

@@ -3,13 +3,16 @@ that fails before saving its mark is simply run again."""
 
 import datetime as dt
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
+from adfunnel.plans import runs
 from adfunnel.plans.refresh import refresh_report
 from adfunnel.session import scratch_path
+from adfunnel.sources.partitioned import PartitionedTable
 from adfunnel.sources.raw_store import RawTable
 from adfunnel.sources.report_store import ReportTable, SeqState
 from adfunnel.streaming import ingest as SI
@@ -118,3 +121,28 @@ def test_reject_counts_survive_a_replayed_batch(spark):
                      rejects_path=rejects)
     totals = {r.reason: r.messages for r in SI.read_rejects(spark, rejects).collect()}
     assert totals == {"bad_payload": 1, "bad_time": 0, "no_job": 0}
+
+
+def test_a_broken_replacement_is_finished_by_the_next_run(spark, small_dir, monkeypatch):
+    report = runs.seeded_report(spark, runs._tables(spark, small_dir).funnel_report())
+    day, other = (row[0] for row in report.read().select("dates").distinct().orderBy("dates").limit(2).collect())
+    hour = report.read().where(F.col("dates") == day).agg(F.min("hours")).first()[0]
+    untouched = bag(report.read().where((F.col("dates") != day) | (F.col("hours") != hour)))
+    touched = spark.createDataFrame([(day, hour)], "dates date, hours int")
+
+    def stop(table):
+        # As Spark does before it moves the new files in.
+        shutil.rmtree(f"{table.path}/dates={day}".removeprefix("file:"))
+        raise RuntimeError("stopped between delete and rename")
+
+    finish = PartitionedTable.finish
+    calls = iter([finish, stop])
+    monkeypatch.setattr(PartitionedTable, "finish", lambda table: next(calls, finish)(table))
+    with pytest.raises(RuntimeError, match="between delete and rename"):
+        report.replace_hours(touched, spark.createDataFrame([], S.REPORT_SCHEMA).select(*S.REPORT_COLUMNS))
+    reopened = ReportTable(spark, report.path)
+    assert bag(reopened.read()) == untouched
+    gone = spark.createDataFrame([(other, 99)], "dates date, hours int")
+    reopened.replace_hours(gone, spark.createDataFrame([], S.REPORT_SCHEMA).select(*S.REPORT_COLUMNS))
+    assert bag(reopened.read()) == untouched
+    assert not reopened.table.swap.read()

@@ -9,7 +9,7 @@ from adfunnel import schemas as S
 from adfunnel.operators.funnel import funnel_rows, hourly_funnel
 from adfunnel.operators.parsing import decode_payload, valid_tracking
 from adfunnel.plans import runs
-from adfunnel.plans.refresh import refresh_report
+from adfunnel.plans.refresh import refresh_from_table
 from adfunnel.plans.report import hourly_report
 from adfunnel.session import scratch_path
 from adfunnel.sources.jdbc import JOBS_QUERY, upsert_statements
@@ -48,14 +48,36 @@ def test_winner_and_report_do_not_depend_on_batches(spark):
     state = SeqState(spark, scratch_path(spark, "state"))
     for i in (1, 4, 0, 3, 2):
         batch = messages(spark, [rows[i]])
-        IngestBatch(cut, state=state)(batch, i)
-        refresh_report(spark, cut.versions(), jobs, report, "2026-06-02 00:00:00", state=state, read_hours=cut.read_hours)
+        IngestBatch(cut)(batch, i)
+        refresh_from_table(cut, jobs, report, "2026-06-02 00:00:00", state=state)
         want = hourly_report(cut.versions(), jobs, "2026-06-02 00:00:00").select("spend_hour", "clicks").collect()
         assert report.read().select("spend_hour", "clicks").collect() == want
     assert bag(cut.read()) == bag(whole.read())
     assert {row.bid for row in cut.read().collect()} == {"2", "5"}
 
 
+@pytest.mark.parametrize("first, second", [((0, 8191), (0, 8192)), ((3, 9), (1027, 1)), ((1023, 5), (1024, 5))])
+def test_place_in_the_stream_decides_within_a_millisecond(spark, first, second):
+    raw = RawTable(spark, scratch_path(spark, "same-time"))
+    IngestBatch(raw)(messages(spark, [(*second, 1, event(1, 2)), (*first, 1, event(1, 1))]), 0)
+    IngestBatch(raw)(messages(spark, [(*first, 1, event(1, 1))]), 1)
+    assert [row.bid for row in raw.read().collect()] == ["2"]
+    raw.compact()
+    IngestBatch(raw)(messages(spark, [(*first, 1, event(1, 1))]), 2)
+    assert [row.bid for row in raw.read().collect()] == ["2"]
+
+
+def test_rows_under_another_date_are_found(spark, small_dir):
+    rows = runs.read_tracking(spark, small_dir)
+    stray = rows.where("event_date <> date(ts)")
+    assert not stray.isEmpty()
+    raw = runs.seeded_raw(spark, rows)
+    hours = [(row.ts.date(), row.ts.hour) for row in stray.select("ts").limit(3).collect()]
+    in_hours = [F.date_trunc("hour", "ts") == F.lit(dt.datetime(day.year, day.month, day.day, hour)) for day, hour in hours]
+    wanted = in_hours[0] | in_hours[1] | in_hours[2] if len(in_hours) == 3 else in_hours[0]
+    assert bag(raw.read_hours(hours).where(wanted).select("ts", "job_id", S.SEQ)) == bag(rows.where(wanted).select("ts", "job_id", S.SEQ))
+
+
 def test_a_broken_batch_leaves_stored_rows(spark):
     raw = RawTable(spark, scratch_path(spark, "broken"))
     raw.merge(valid_tracking(messages(spark, [(0, 1, 1, event(1, 1))]), S.ARRIVAL_ORDER))
@@ -71,7 +93,7 @@ def test_refresh_reads_only_touched_partitions(spark):
     raw.merge(valid_tracking(messages(spark, [(0, 1, 1, event(1, 1))]), S.ARRIVAL_ORDER))
     rows = raw.read_hours([(dt.date(2026, 6, 1), 10), (dt.date(2025, 6, 1), 3)])
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
-    assert all(part in plan for part in ("ts_date", "ts_hour", "= 10", "= 3")) and rows.count() == 1
+    assert "event_date" in plan and "2026-06-01" in plan and rows.count() == 1
 
 
 @pytest.mark.parametrize("tail", [" junk", '{"a":1}', "]", ',"z":"1"', "}"])
@@ -87,6 +109,13 @@ def test_payload_values_keep_their_text(spark):
     assert [row.bid for row in found[1:6]] == ["2.50", "1e3", "-0.10", 'a, "b": 5,', None]
 
 
+@pytest.mark.parametrize("value", ['{"a":2.50}', "[1, 2.50]", '{ "b" : [ {"c":"x\\"}]"}, [] ] }', '["\\u00e9 \\\\", -0.10, true , null]', "{}", "[[[]]]"])
+def test_nested_values_keep_their_text(spark, value):
+    text = f'{{"x":{{"bid":"9"}},"bid":{value},"job_id":"J1","bn":3.0,"cd":"{{}}","ts":"2026-06-01 10:00:00"}}'
+    found = decode_payload(messages(spark, [(0, 1, 1, text)])).first()
+    assert (found._is_object, found.bid, found.job_id, found.bn, found.cd) == (True, value, "J1", "3.0", "{}")
+
+
 def test_large_small_and_negative_bids_count(spark):
     def spend(*bids):
         rows = messages(spark, [(0, i, i, event(i, f'"{bid}"')) for i, bid in enumerate(bids)])

@@ -9,6 +9,7 @@ from adfunnel import schemas as S
 from adfunnel.session import scratch_path
 from adfunnel.sources.csv_jobs import load_jobs_csv, write_jobs_csv
 from adfunnel.sources.files import path_exists
+from adfunnel.sources.raw_store import RawTable
 from adfunnel.sources.tables import ensure_tables, read_jobs, read_tracking, table_path
 
 
@@ -16,7 +17,7 @@ def test_declared_tables_read_empty_with_their_schema(spark):
     raw, report = scratch_path(spark, "decl-raw"), scratch_path(spark, "decl-report")
     ensure_tables(spark, raw, report, prefix="t_")
     assert spark.table("t_tracking_events").count() == 0
-    assert sorted(f.name for f in spark.table("t_tracking_events").schema) == sorted([*S.RAW_COLUMNS, "ts_date", "ts_hour"])
+    assert sorted(f.name for f in spark.table("t_tracking_events").schema) == sorted(S.RAW_COLUMNS)
     assert sorted(f.name for f in spark.table("t_funnel_report").schema) == sorted(S.STORED_REPORT_COLUMNS)
 
 
@@ -50,16 +51,12 @@ def test_filtered_scan_returns_exactly_the_matching_rows(spark, small_dir):
     assert day.count() == raw.where(F.col("event_date").cast("string") == "2026-06-03").count() > 0
 
 
-def test_raw_table_keeps_its_layout(spark, small_dir):
-    from adfunnel.sources.raw_store import RawTable
-
+def test_raw_table_is_partitioned_by_event_date(spark, small_dir):
     path = scratch_path(spark, "layout")
     raw = read_tracking(spark, table_path(small_dir, "tracking_events"))
-    RawTable(spark, path, hour_partitions=False).compact(raw)
-    reopened = RawTable(spark, path)
-    assert reopened.partitions == ["ts_date"]
-    reopened.append(raw.limit(5))
-    assert reopened.read().count() > 0
+    RawTable(spark, path).append(raw)
+    dates = {row[0].isoformat() for row in raw.select("event_date").distinct().collect()}
+    assert {name for name in os.listdir(path.removeprefix("file:")) if "=" in name} == {f"event_date={day}" for day in dates}
 
 
 def test_rejects_of_a_stream_that_never_ran_are_zero(spark):
