@@ -5,10 +5,11 @@ Every function takes (spark, folder) and returns one row per document, page or c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.llm.decontaminate import find_contamination
+from adfunnel.llm.mixing import mix_sources
 from adfunnel.llm.packing import pack, word_count
 from adfunnel.llm.quality import score_quality
 from adfunnel.llm.scoring import score_documents
@@ -88,3 +89,13 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all documents for every fiftieth one."""
     return search(table(spark, folder, "documents"), F.col("doc_id") % 50 == 0, k=10)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix half as large again as the corpus, in which sources weigh 3, 1 and 2 in turn and none exceeds twice its size."""
+    docs = table(spark, folder, "documents")
+    # One row per source.
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
+    weights = docs.select("source").distinct().select("source", F.when(turn == 1, 3.0).when(turn == 2, 1.0).otherwise(2.0).alias("weight"))
+    mixed = mix_sources(docs, word_count(F.col("text")) - 1, weights, total_share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
