@@ -88,7 +88,7 @@ def chat_digests(chats: DataFrame) -> DataFrame:
     learned = F.array_join(F.transform("loss_spans", lambda span: unescape(F.substring(F.col("formatted"), span["start"], span["length"]))), "")
     return chats.select(
         "conv_id",
-        "n_turns",
+        F.size(parse_chat(F.col("formatted"))).cast("long").alias("n_turns"),
         F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),

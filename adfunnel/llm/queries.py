@@ -14,11 +14,12 @@ from adfunnel.llm.packing import pack, word_count
 from adfunnel.llm.quality import score_quality
 from adfunnel.llm.scoring import score_documents
 from adfunnel.llm.search import search
-from adfunnel.llm.sharding import assign_shards
+from adfunnel.llm.sharding import stored_shards, write_shards
 from adfunnel.llm.simhash import near_duplicates
 from adfunnel.llm.tables import fold, table
 from adfunnel.llm.toxicity import score_toxicity
 from adfunnel.llm.urls import judge_pages
+from adfunnel.session import scratch_path
 
 SHARD_BYTES = 16 * 1024 * 1024
 BATCH_TOKENS = 65_536
@@ -38,8 +39,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard of every document, none above 16 MiB of text unless one document is."""
-    return assign_shards(table(spark, folder, "documents"), SHARD_BYTES)
+    """Write all documents as shards, none above 16 MiB of text unless one document is; the shard of each."""
+    path = scratch_path(spark, "document-shards")
+    write_shards(table(spark, folder, "documents"), SHARD_BYTES, path)
+    return stored_shards(spark, path)
 
 
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:

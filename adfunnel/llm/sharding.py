@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.tables import staged
+from adfunnel.llm.tables import staged, unused_name
 
 HASH_BITS = 60
 # Bits by which the directory may grow in one pass: 2^12 counters for each bucket that is split.
@@ -69,7 +69,20 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, max_bytes: int, path: str) -> None:
-    """Write `docs`, whose doc_id is unique, as one folder of Parquet files per shard."""
-    shards = assign_shards(docs, max_bytes).select(F.col("doc_id").alias("_id"), F.concat(F.lit("s"), "shard").alias("_shard"))
-    rows = docs.join(shards, docs.doc_id.eqNullSafe(shards["_id"])).drop("_id")
-    rows.repartition("_shard").write.partitionBy("_shard").parquet(path)
+    """Write every row of `docs` (text and others) with all its columns, as one folder of Parquet files per shard.
+
+    The folders are partitions of `_shard`, the shard's name after an `s`. Rows are dealt by a number of their own, so
+    missing and repeated ids don't matter. `docs` is read twice and must give the same rows, as a stored table does.
+    """
+    number = unused_name(docs, "_number")
+    rows = docs.withColumn(number, F.monotonically_increasing_id())
+    shards = assign_shards(rows.select(F.col(number).alias("doc_id"), "text"), max_bytes)
+    named = shards.select(F.col("doc_id").alias(number), F.concat(F.lit("s"), "shard").alias("_shard"))
+    rows.join(named, number).drop(number).repartition("_shard").write.partitionBy("_shard").parquet(path)
+
+
+def stored_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Columns (doc_id, n_bytes, shard, shard_bytes) of every row in written shards."""
+    name = F.substring(F.col("_shard").cast("string"), F.lit(2), F.length("_shard")).alias("shard")
+    rows = spark.read.option("basePath", path).parquet(path).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), name)
+    return rows.join(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")

@@ -39,9 +39,16 @@ def fold(key: Column, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, rows: int) -> DataFrame:
     """Columns (doc_id, text, label) of at most `rows` labelled documents for which `training` holds.
 
-    The rows are those with the smallest hash of their id, so the sample is the same on each run.
-    `rows` bounds the ids that are broadcast to find the texts.
+    The ids are those with the smallest hash, so the sample is the same on each run, and are broadcast to find the
+    texts. An id with several rows gives its first text in code-point order; one whose labels disagree gives none.
     """
-    known = labels.where(F.col(label).isNotNull() & training).select("doc_id", F.col(label).cast("int").alias("label"))
-    chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = labels.where(F.col(label).isNotNull() & training).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"), F.max(label).cast("int").alias("other"))
+    chosen = known.where("label = other").drop("other").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """A column name that `docs` does not have: `name`, with underscores after it if need be."""
+    while name in docs.columns:
+        name += "_"
+    return name

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from adfunnel.llm.attention import WINDOW, log_chances, start, windows
 from adfunnel.llm.decontaminate import find_contamination
 from adfunnel.llm.packing import optimal_boundaries, pack, word_count
-from adfunnel.llm.scoring import _symbols, repeats, score_documents
+from adfunnel.llm.scoring import REPEAT_SHARE, WHOLE_SHARE, _symbols, repeats, score_documents
 from adfunnel.llm.search import search
-from adfunnel.llm.sharding import assign_shards
+from adfunnel.llm.sharding import assign_shards, write_shards
+from adfunnel.session import scratch_path
 from adfunnel.llm.simhash import near_duplicates
 
 SCHEMA = "doc_id long, text string, size long, key string, n_tokens int"
@@ -74,6 +75,21 @@ def test_shards_fit_and_hold_every_row(spark, docs):
     assert {row.shard for row in assign_shards(rows, 10**9).collect()} == {""}
 
 
+def test_written_shards_hold_whole_rows(spark):
+    # Made-up rows: one id that repeats, one that is missing, a text above the limit, and columns named like the result's.
+    rows = [(i % 40, "x" * (i % 30), i) for i in range(400)] + [(1, "same", 7)] * 60 + [(None, None, 0), (5, "y" * 900, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int")
+    path = scratch_path(spark, "shards")
+    write_shards(docs, 500, path)
+    stored = spark.read.parquet(path).withColumnRenamed("_shard", "name").collect()
+    assert sorted(map(str, ((r.doc_id, r.text, r.shard) for r in stored))) == sorted(map(str, rows))
+    held = Counter()
+    for r in stored:
+        held[r.name] += len(r.text or "")
+    assert sorted(held.values())[-2] <= 500 < max(held.values()) == 900
+    write_shards(docs.limit(0), 500, scratch_path(spark, "no-shards"))
+
+
 def test_batches_keep_the_budget(docs):
     found = pack(docs, word_count(F.col("text")), 600, buckets=4).collect()
     assert Counter(row.doc_id for row in found) == Counter(row.doc_id for row in docs.collect())
@@ -138,10 +154,15 @@ def test_search_is_exact(docs):
 
     found = defaultdict(list)
     for row in search(once, F.col("doc_id") % 5 == 0, k=4).orderBy("query_id", "rank").collect():
-        found[row.query_id].append(row.score)
-    for query in (i for i in rows if i % 5 == 0):
-        best = sorted((s for doc in rows.values() if (s := score(rows[query], doc)) > 0), reverse=True)[:4]
-        assert found[query] == pytest.approx(best, abs=1e-6)
+        found[row.query_id].append((row.doc_id, row.score))
+    for query in (doc for doc in rows if doc % 5 == 0):
+        scores = {doc: round(s, 9) for doc in rows if (s := score(rows[query], rows[doc])) > 0}
+        best = sorted(scores, key=lambda doc: (-scores[doc], doc))[:4]
+        assert [s for _, s in found[query]] == pytest.approx([scores[doc] for doc in best])
+        # Scores that agree to nine digits may be summed in another order.
+        gaps = {abs(scores[a] - scores[b]) for a in best for b in scores if a != b}
+        if not any(0 < gap < 1e-7 for gap in gaps):
+            assert [doc for doc, _ in found[query]] == best
 
 
 def test_unigram_baseline_and_model(docs):
@@ -200,7 +221,7 @@ def test_rare_words_keep_their_counts(spark):
     words = [f"w{i:06}" for i in range(120_000)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[-500:]))], "doc_id long, text string")
     row = score_documents(docs, F.col("doc_id") == 1).where("doc_id = 2").first()
-    assert row.n_known == 501 and row.score >= 501 * math.log10(0.85 * 0.95 / row.train_tokens)
+    assert row.n_known == 501 and row.score >= 501 * math.log10((1 - REPEAT_SHARE) * WHOLE_SHARE / row.train_tokens)
 
 
 def test_empty_tables(empty):
