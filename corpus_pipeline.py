@@ -12,7 +12,7 @@ from adfunnel.llm.decontaminate import find_contamination
 from adfunnel.llm.packing import pack, word_count
 from adfunnel.llm.quality import train_quality
 from adfunnel.llm.simhash import near_duplicates
-from adfunnel.llm.tables import fold, staged, table
+from adfunnel.llm.tables import fold, staged, table, unused_name
 from adfunnel.llm.toxicity import train_toxicity
 
 THRESHOLD = 0.7
@@ -39,12 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows are told apart by a number of their own, so missing and repeated ids neither drop nor keep a row.
     """
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=3)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = unused_name(docs, "_row")
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=3, max_bits=3)
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,13 +55,20 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """
     mark = F.xxhash64("text")
     found = find_contamination(docs.select(mark.alias("doc_id"), "text"), table(spark, folder, "benchmark"), span=10)
-    dropped = staged(found.where("contaminated").select(F.col("doc_id").alias("_mark")).distinct(), "contaminated")
-    return docs.withColumn("_mark", mark).join(dropped, "_mark", "left_anti").select(docs.columns)
+    name = unused_name(docs, "_mark")
+    dropped = staged(found.where("contaminated").select(F.col("doc_id").alias(name)).distinct(), "contaminated")
+    return docs.withColumn(name, mark).join(dropped, name, "left_anti").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents into batches of similar length."""
-    return pack(docs, word_count(F.col("text")), BATCH_TOKENS)
+    """Deal the documents into batches of similar length.
+
+    The result has all columns of the documents, and n_tokens, bucket_length, batch and slot in place of any so named.
+    """
+    row = unused_name(docs, "_row")
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    packed = pack(rows.select(F.col(row).alias("doc_id"), "text"), word_count(F.col("text")), BATCH_TOKENS).withColumnRenamed("doc_id", row)
+    return rows.drop(*[name for name in packed.columns if name != row]).join(packed, row).drop(row)
 
 
 STAGES = [
