@@ -19,3 +19,8 @@ def is_numeric_bid(bid: Column) -> Column:
 def bid_value(bid: Column) -> Column:
     """The bid as a double, NULL when it is not numeric."""
     return F.when(is_numeric_bid(bid), F.trim(bid).try_cast("double"))
+
+
+def exact_bid(bid: Column) -> Column:
+    """The bid as a decimal number with 12 places, for sums that rise and fall; NULL when it is not numeric or has over 16 digits before the point."""
+    return F.when(is_numeric_bid(bid), F.trim(bid).try_cast("decimal(28,12)"))

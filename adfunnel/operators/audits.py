@@ -103,7 +103,7 @@ def company_daily_totals(report: DataFrame) -> DataFrame:
     )
 
 
-def _differs(a, b, is_double: bool):
+def differs(a, b, is_double: bool):
     both = a.isNotNull() & b.isNotNull()
     if is_double:
         gap = F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
@@ -127,14 +127,14 @@ def report_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     joined = left.join(right, cond, "full_outer")
-    differs = None
+    changed = None
     for c in S.REPORT_MEASURES:
-        d = _differs(joined[f"s_{c}"], joined[f"f_{c}"], c in ("bid_set", "spend_hour"))
-        differs = d if differs is None else differs | d
+        d = differs(joined[f"s_{c}"], joined[f"f_{c}"], c in ("bid_set", "spend_hour"))
+        changed = d if changed is None else changed | d
     status = (
         F.when(joined["_s"].isNull(), F.lit("missing"))
         .when(joined["_f"].isNull(), F.lit("extra"))
-        .when(differs, F.lit("different"))
+        .when(changed, F.lit("different"))
     )
     keys = [F.coalesce(left[c], right[c]).alias(c) for c in key]
     return joined.select(*keys, status.alias("status")).where(F.col("status").isNotNull())

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas as S
-from adfunnel.operators import audits, cursor, enrich, freshness, funnel, keyed, loss, parsing, sketches, visitors
+from adfunnel.operators import (
+    audits, billing, cursor, enrich, forecast, freshness, funnel, history, keyed, loss, parsing, related, sketches, visitors,
+)
 from adfunnel.plans import refresh as R
 from adfunnel.plans import report as P
 from adfunnel.session import configure, scratch_path
@@ -23,6 +25,7 @@ from adfunnel.plans.pipeline import run_pipeline
 from adfunnel.sources.report_store import ReportTable, SeqState
 from adfunnel.sources.sql_script import mysql_upsert_statements
 from adfunnel.sources.tables import TableFolder
+from adfunnel.streaming import budget as SB
 from adfunnel.streaming import funnel as SF
 from adfunnel.streaming import ingest as SI
 
@@ -30,6 +33,8 @@ from adfunnel.streaming import ingest as SI
 DEFAULT_LOADED_AT = "2026-06-20 00:00:00"
 # Cursor of `slice_after` when none is given.
 DEFAULT_SLICE_CURSOR = "2026-06-10 12:00:00"
+# First hour that `spend_forecast` foretells when none is given.
+DEFAULT_CUTOFF = "2026-06-13 00:00:00"
 # A pattern, because a stream source takes a single file only through one.
 MESSAGES = "tracking_messages[.]parquet"
 
@@ -226,6 +231,27 @@ def refresh_cost_profile(spark, folder):
     return freshness.refresh_cost_profile(t.tracking_events(), t.tracking_arrivals())
 
 
+def company_bills(spark, folder, gap_hours=24):
+    t = _tables(spark, folder)
+    return billing.company_bills(t.tracking_events(), t.job_table(), gap_hours)
+
+
+def report_history(spark, folder):
+    t = _tables(spark, folder)
+    return history.report_history(t.tracking_events(), t.tracking_arrivals())
+
+
+def spend_forecast(spark, folder, cutoff=DEFAULT_CUTOFF):
+    return forecast.spend_forecast(_tables(spark, folder).tracking_events(), cutoff)
+
+
+def related_jobs(spark, folder, top=10):
+    """Store who has seen which job, then find for each job those with the most similar visitors."""
+    path = scratch_path(spark, "job-views")
+    related.job_views(_tables(spark, folder).tracking_events()).write.parquet(path)
+    return related.related_jobs(spark.read.parquet(path), top)
+
+
 def run_preview(spark, folder, loaded_at=DEFAULT_LOADED_AT):
     t = _tables(spark, folder)
     return R.preview_replace(t.tracking_events(), t.job_table(), t.funnel_report(), loaded_at)
@@ -427,6 +453,14 @@ def stream_hourly_funnel(spark, folder):
     return table.read()
 
 
+def budget_alerts(spark, folder, budget=50):
+    """Watch the message stream for campaigns whose click spend for a day reaches the budget; the alerts raised."""
+    _tables(spark, folder)
+    raw, alerts = raw_table(spark, "raw-budget"), SB.alert_table(spark, scratch_path(spark, "alerts"))
+    SB.budget_alerts(_message_stream(spark, folder), raw, alerts, scratch_path(spark, "alerts-checkpoint"), budget)
+    return alerts.read()
+
+
 def replay_tracking(spark, folder, published_at=DEFAULT_LOADED_AT):
     """Publish the current raw rows in sequence order and ingest the messages into a new raw table."""
     t = _tables(spark, folder)
