@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.tables import staged, unused_name
+from adfunnel.operators.joins import small_side_join
 
 HASH_BITS = 60
 # Bits by which the directory may grow in one pass: 2^12 counters for each bucket that is split.
@@ -73,12 +74,23 @@ def write_shards(docs: DataFrame, max_bytes: int, path: str) -> None:
 
     The folders are partitions of `_shard`, the shard's name after an `s`. Rows are dealt by a number of their own, so
     missing and repeated ids don't matter. `docs` is read twice and must give the same rows, as a stored table does.
+    Texts are shuffled once, into their shards: each row finds its shard by its leading bits in the list of shards.
     """
-    number = unused_name(docs, "_number")
+    number, bits, shard = (unused_name(docs, name) for name in ("_number", "_bits", "_found"))
     rows = docs.withColumn(number, F.monotonically_increasing_id())
     shards = assign_shards(rows.select(F.col(number).alias("doc_id"), "text"), max_bytes)
-    named = shards.select(F.col("doc_id").alias(number), F.concat(F.lit("s"), "shard").alias("_shard"))
-    rows.join(named, number).drop(number).repartition("_shard").write.partitionBy("_shard").parquet(path)
+    names = staged(shards.where(F.col("n_bytes") <= max_bytes).select("shard").distinct(), "shard-names")
+    # A row above the limit, or one whose bits ran out, has a shard of its own.
+    own = F.concat_ws("-", bits, F.bin(number))
+    fits = F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes
+    dealt = rows.withColumn(bits, _bits(F.col(number))).withColumn(shard, F.when(~fits, own))
+    for length in sorted(row[0] for row in names.select(F.length("shard")).distinct().collect()):
+        prefix = unused_name(dealt, "_prefix")
+        named = names.where(F.length("shard") == length).select(F.col("shard").alias(prefix))
+        joined = small_side_join(dealt, named, F.substring(bits, 1, length) == F.col(prefix), "left")
+        dealt = joined.withColumn(shard, F.coalesce(shard, prefix)).drop(prefix)
+    placed = dealt.withColumn("_shard", F.concat(F.lit("s"), F.coalesce(F.col(shard), own)))
+    placed.drop(number, bits, shard).repartition("_shard").write.partitionBy("_shard").parquet(path)
 
 
 def stored_shards(spark: SparkSession, path: str) -> DataFrame:
