@@ -147,3 +147,11 @@ def test_database_statements():
 def test_published_messages_are_written(spark, small_dir):
     found = runs.publish_events(spark, small_dir)
     assert found.inputFiles() and found.columns == ["event_date", "ts", "job_id", "value"]
+
+
+def test_appended_rows_are_not_moved(spark, small_dir):
+    """Each task adds its own file, so an ingest costs no shuffle of whole rows."""
+    rows = spark.read.parquet(f"{small_dir}/tracking_events.parquet").limit(60).withColumn("event_date", F.lit(dt.date(2026, 6, 1)))
+    table = RawTable(spark, scratch_path(spark, "appended"))
+    table.append(spark.createDataFrame(rows.collect(), rows.schema).repartition(3))
+    assert len(table.versions().inputFiles()) == 3 and table.versions().count() == 60
