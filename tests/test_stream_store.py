@@ -155,3 +155,10 @@ def test_appended_rows_are_not_moved(spark, small_dir):
     table = RawTable(spark, scratch_path(spark, "appended"))
     table.append(spark.createDataFrame(rows.collect(), rows.schema).repartition(3))
     assert len(table.versions().inputFiles()) == 3 and table.versions().count() == 60
+
+
+def test_replayed_messages_are_stored_small(spark, small_dir, monkeypatch):
+    paths = {}
+    monkeypatch.setattr(runs, "scratch_path", lambda session, name: paths.setdefault(name, scratch_path(session, name)))
+    assert runs.replay_tracking(spark, small_dir).count() > 0
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(paths["replay-records"]).inputFiles())
