@@ -12,6 +12,7 @@ from adfunnel.plans import runs
 from adfunnel.plans.refresh import refresh_from_table
 from adfunnel.plans.report import hourly_report
 from adfunnel.session import scratch_path
+from adfunnel.sources import partitioned
 from adfunnel.sources.jdbc import JOBS_QUERY, upsert_statements
 from adfunnel.sources.raw_store import RawTable
 from adfunnel.sources.report_store import ReportTable, SeqState
@@ -162,3 +163,10 @@ def test_replayed_messages_are_stored_small(spark, small_dir, monkeypatch):
     monkeypatch.setattr(runs, "scratch_path", lambda session, name: paths.setdefault(name, scratch_path(session, name)))
     assert runs.replay_tracking(spark, small_dir).count() > 0
     assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(paths["replay-records"]).inputFiles())
+
+
+def test_replacements_are_staged_small(spark, small_dir, monkeypatch):
+    paths = {}
+    monkeypatch.setattr(partitioned, "scratch_path", lambda session, name: paths.setdefault(name, scratch_path(session, name)))
+    assert runs.compact_raw(spark, small_dir).count() == runs.latest_per_key(spark, small_dir).count()
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(paths["replacement"]).inputFiles())
