@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from adfunnel.llm.attention import WINDOW, log_chances, start, windows
 from adfunnel.llm.decontaminate import find_contamination
 from adfunnel.llm.packing import optimal_boundaries, pack, word_count
 from adfunnel.llm.scoring import REPEAT_SHARE, WHOLE_SHARE, _symbols, repeats, score_documents
+from adfunnel.llm import search as search_module
 from adfunnel.llm.search import search
 from adfunnel.llm.sharding import assign_shards, write_shards
 from adfunnel.session import scratch_path
@@ -165,6 +167,29 @@ def test_search_is_exact(docs):
             assert [doc for doc, _ in found[query]] == best
 
 
+def test_answers_grow_with_queries_not_with_shards():
+    """A task gives each query's best documents once, however many shards it has gone through."""
+    random = np.random.default_rng(3)
+    # Made-up terms and documents: 12 shards of 40 documents with 6 of 30 terms each.
+    common, shards, weights = np.arange(5), [], np.zeros((480, 30))
+    for shard in range(12):
+        terms = np.concatenate([np.sort(random.choice(30, 6, replace=False)) for _ in range(40)])
+        docs, order = np.repeat(np.arange(40, dtype=np.int16), 6), np.argsort(terms, kind="stable")
+        starts = np.searchsorted(terms[order], np.arange(31)).astype(np.int32)
+        shards.append({"ids": np.arange(40) + 40 * shard, "words": np.full(40, 6), "terms": np.arange(30), "starts": starts, "docs": docs[order], "counts": np.ones(240, np.int32)})
+        weights[docs + 40 * shard, terms] = 1
+    asks = random.random((7, 30))
+    query, term = np.nonzero(asks)
+    queries = search_module.pickle.dumps((np.arange(7), query, term, asks[query, term]))
+    rows = [{"shard": i, "index": search_module.pickle.dumps(shard), "group": 0, "queries": queries} for i, shard in enumerate(shards)]
+    found = list(search_module._answers(6.0, common, 3)(pa.RecordBatch.from_pylist([row]) for row in rows))
+    assert sum(batch.num_rows for batch in found) == 7 * 3
+    scores = np.round(asks @ weights.T, 9)
+    want = [(q, d, scores[q, d]) for q in range(7) for d in np.lexsort((np.arange(480), -scores[q]))[:3]]
+    got = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+    assert [row[:2] for row in got] == [row[:2] for row in want] and [row[2] for row in got] == pytest.approx([row[2] for row in want])
+
+
 def test_unigram_baseline_and_model(docs):
     training = F.col("doc_id") % 5 != 1
     rows = docs.collect()
