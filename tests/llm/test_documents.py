@@ -4,9 +4,11 @@ import itertools
 import math
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from adfunnel.llm.search import search
 from adfunnel.llm.sharding import assign_shards, write_shards
 from adfunnel.session import scratch_path
 from adfunnel.llm.simhash import near_duplicates
+from adfunnel.llm.tables import LARGE_ROWS, staged
 
 SCHEMA = "doc_id long, text string, size long, key string, n_tokens int"
 BASE = " ".join(f"w{i % 37} v{i}" for i in range(60))
@@ -167,6 +170,15 @@ def test_search_is_exact(docs):
             assert [doc for doc, _ in found[query]] == best
 
 
+def test_large_rows_are_written_in_small_parts(spark):
+    """The index and the groups of queries have rows of megabytes; buffers hold a few of them, not those of a whole file."""
+    rows = spark.createDataFrame([(np.random.default_rng(i).bytes(2 << 20),) for i in range(12)], "index binary").coalesce(1)
+    [path] = staged(rows, "large-rows", LARGE_ROWS).inputFiles()
+    found = pq.ParquetFile(urlparse(path).path).metadata
+    parts = [found.row_group(i) for i in range(found.num_row_groups)]
+    assert len(parts) > 2 and sum(part.num_rows for part in parts) == 12
+
+
 def test_answers_grow_with_queries_not_with_shards():
     """A task gives each query's best documents once, however many shards it has gone through."""
     random = np.random.default_rng(3)
