@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from adfunnel.llm.attention import WINDOW, log_chances, start, windows
+from adfunnel.llm.attention import STRIDE, WINDOW, cut, gradients, log_chances, start, windows
 from adfunnel.llm.decontaminate import find_contamination
 from adfunnel.llm.packing import optimal_boundaries, pack, word_count
 from adfunnel.llm.scoring import REPEAT_SHARE, WHOLE_SHARE, _symbols, repeats, score_documents
@@ -232,6 +232,34 @@ def test_model_gives_chances():
     assert np.exp(found[0][1][-1]) == pytest.approx(chances @ opening, abs=1e-5)
 
 
+def test_every_symbol_is_scored_in_one_window():
+    lengths = np.array([1, 31, STRIDE, STRIDE + 1, WINDOW, 10 * WINDOW + 5])
+    starts, firsts, ends = cut(lengths)
+    assert np.concatenate([np.arange(a, b) for a, b in zip(firsts, ends)]).tolist() == list(range(lengths.sum()))
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    text = np.searchsorted(edges, firsts, side="right") - 1
+    # But for a text's first symbols, a symbol sees as much before it as a window has beside those it scores.
+    assert (starts == np.maximum(edges[text], firsts - WINDOW + STRIDE)).all() and (ends - starts <= WINDOW).all()
+
+
+def test_slopes_are_those_of_the_loss():
+    """Small changes of the weights change the mean log loss as the gradients say, and scores are chances of the same model."""
+    random = np.random.default_rng(5)
+    shares, edges = np.full(9, 1 / 9), np.array([0, 4, 6, 9])
+    model, opening = start(9, shares, edges), np.ones(9)
+    text = random.integers(0, 9, WINDOW)
+    x, y = np.append(9, text[:-1])[None], text[None].copy()
+
+    def loss(model):
+        # Both halves of the only window are scored with all that is before them.
+        return -log_chances(model, text, np.array([WINDOW]), opening)[0].astype(float).mean()
+
+    for name, slope in gradients(model, x, y).items():
+        way = random.standard_normal(slope.shape).astype(np.float32)
+        moved = [loss(model | {name: model[name] + np.float32(step) * way}) for step in (0.01, -0.01)]
+        assert (moved[0] - moved[1]) / 0.02 == pytest.approx(float((slope * way).sum()), abs=2e-3), name
+
+
 def test_every_symbol_is_learned_from_once():
     for size in (1, WINDOW, 100 * WINDOW + 1):
         found = windows(np.arange(size), size)
