@@ -76,15 +76,16 @@ class RawTable:
     def append(self, rows: DataFrame) -> list[tuple]:
         """Add rows as they are and log them; returns the (date, hour) pairs they touch.
 
-        `rows` is read twice: persist it if it is costly.  If this fails, append the same rows again.
+        `rows` is read once: its hours are noted while it is written.  If this fails, append the same rows again.
         """
-        hours = rows.select("event_date", utc_date(F.col("ts")).alias("dates"), event_hour(F.col("ts")).alias("hours")).distinct().collect()
-        if not hours:
-            return []
         seen = Observation()
         placed = {name: F.lit(None) for name in S.PLACE if name not in rows.columns}
         stored = rows.withColumns(placed).select([F.col(f.name).cast(f.dataType) for f in S.STORED_RAW_SCHEMA])
-        self.table.write(stored.observe(seen, F.max(S.SEQ).alias("high")), "append")
+        hour = F.struct("event_date", utc_date(F.col("ts")).alias("dates"), event_hour(F.col("ts")).alias("hours"))
+        self.table.write(stored.observe(seen, F.max(S.SEQ).alias("high"), F.collect_set(hour).alias("hours")), "append")
+        hours = observed(seen, "hours", [])
+        if not hours:
+            return []
         self.seq_mark.raise_to(observed(seen, "high"))
         # The number is taken before it is used, so no later batch can share one that a refresh has read.
         batch = (self.batch_mark.read() or 0) + 1

@@ -75,11 +75,7 @@ class AlertBatch:
         self.raw, self.alerts, self.budget = raw, alerts, budget
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        valid = valid_tracking(batch, S.ARRIVAL_ORDER).persist()
-        try:
-            touched = self.raw.merge(valid)
-        finally:
-            valid.unpersist()
+        touched = self.raw.merge(valid_tracking(batch, S.ARRIVAL_ORDER))
         if touched:
             days = sorted({day for day, _ in touched})
             versions = self.raw.read_hours(touched).where(utc_date(F.col("ts")).isin(days))

@@ -56,7 +56,10 @@ class IngestBatch:
         self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch, S.ARRIVAL_ORDER).persist()
+        classified = classify(batch, S.ARRIVAL_ORDER)
+        if self.rejects_path:
+            # Read twice: once to count, once to store.
+            classified.persist()
         try:
             if self.rejects_path:
                 counts = classified.where(F.col("_reject").isNotNull()).groupBy(F.col("_reject").alias("reason")).agg(

@@ -89,6 +89,21 @@ def test_a_broken_batch_leaves_stored_rows(spark):
     assert bag(raw.read()) == before
 
 
+def test_appended_rows_are_computed_once(spark):
+    raw, seen = RawTable(spark, scratch_path(spark, "once")), spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def noted(value):
+        seen.add(1)
+        return value
+
+    rows = messages(spark, [(0, 1, 1, event(1, 1)), (0, 2, 2, event(2, 1)), (0, 3, 3, event(3, 1, "J2"))])
+    valid = valid_tracking(rows.withColumn("value", noted.asNondeterministic()("value")), S.ARRIVAL_ORDER)
+    assert raw.merge(valid) == [(dt.date(2026, 6, 1), 10)]
+    assert seen.value == 3 and raw.read().count() == 3
+    assert raw.merge(valid.where("false")) == []
+
+
 def test_refresh_reads_only_touched_partitions(spark):
     raw = RawTable(spark, scratch_path(spark, "pruned"))
     raw.merge(valid_tracking(messages(spark, [(0, 1, 1, event(1, 1))]), S.ARRIVAL_ORDER))
